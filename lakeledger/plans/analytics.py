@@ -14,6 +14,7 @@ from lakeledger.functions.parsing import name_key
 from lakeledger.operators.ranking import count_below, nearest_rank_quantiles, row_positions
 from lakeledger.operators.sequence import running_sequence
 from lakeledger.plans.current import net_sales
+from lakeledger.plans.sql_rules import upper_full, with_current
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -277,11 +278,9 @@ def price_quantiles_by_product(orders: DataFrame) -> DataFrame:
         orders, ["product"], "price",
         {"p25": (25, 100), "p50": (50, 100), "p75": (75, 100), "p90": (90, 100)},
     )
-    mm = orders.filter(F.col("price").isNotNull()).groupBy("product").agg(
-        F.min("price").alias("p0"), F.max("price").alias("p100")
-    )
-    return q.join(mm, ["product"]).select(
-        "product", F.col("rows").alias("orders"), "p0", "p25", "p50", "p75", "p90", "p100"
+    return q.select(
+        "product", F.col("rows").alias("orders"), F.col("min").alias("p0"),
+        "p25", "p50", "p75", "p90", F.col("max").alias("p100"),
     )
 
 
@@ -415,3 +414,210 @@ def sampled_product_revenue(curated: DataFrame, seed: int = 42, fraction: float
         F.count("*").alias("sampled_rows"),
         (F.coalesce(F.sum("final_amount"), F.lit(0)).cast("double") / fraction).alias("est_revenue"),
     )
+
+
+# Reference SQL (DuckDB over the landed tables) for the analytics.
+NET_REVENUE_DAILY_SELECT = """
+SELECT sale_date,
+       CAST(coalesce(sum(final_amount) FILTER (WHERE order_status IS DISTINCT FROM 'CANCELLED'), 0)
+            AS DECIMAL(28,2)) AS net_revenue,
+       count(*) FILTER (WHERE order_status IS DISTINCT FROM 'CANCELLED') AS sales,
+       CAST(coalesce(sum(coalesce(discount, 0)) FILTER (WHERE order_status IS DISTINCT FROM 'CANCELLED'), 0)
+            AS DECIMAL(28,2)) AS total_discount,
+       count(*) FILTER (WHERE order_status = 'CANCELLED') AS cancelled_sales
+FROM curated_sales WHERE sale_date IS NOT NULL GROUP BY sale_date
+"""
+NET_REVENUE_DAILY_SQL = with_current(NET_REVENUE_DAILY_SELECT)
+
+REVENUE_BY_COUNTRY_MONTH_SQL = with_current(f"""
+SELECT {upper_full("trim(country, ' ')")} AS country_key, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+       CAST(sum(final_amount) AS DECIMAL(28,2)) AS net_revenue, count(*) AS sales,
+       count(DISTINCT customer_id) AS customers
+FROM net_sales WHERE customer_match = 'unique' AND sale_date IS NOT NULL GROUP BY 1, 2
+""")
+
+PRODUCT_DAILY_REVENUE_SQL = with_current("""
+SELECT product, sale_date, CAST(sum(final_amount) AS DECIMAL(28,2)) AS net_revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, count(*) AS sales
+FROM net_sales WHERE sale_date IS NOT NULL GROUP BY 1, 2
+""")
+
+ROLLING_7DAY_REVENUE_SQL = with_current(f"""
+, daily AS ({NET_REVENUE_DAILY_SELECT}),
+days AS (SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM daily)
+SELECT d.day, CAST(coalesce(x.net_revenue, 0) AS DECIMAL(28,2)) AS net_revenue,
+       CAST(coalesce((SELECT sum(net_revenue) FROM daily y
+                      WHERE y.sale_date BETWEEN d.day - INTERVAL 6 DAY AND d.day), 0) AS DECIMAL(28,2))
+         AS revenue_7d,
+       CAST(coalesce((SELECT sum(net_revenue) FROM daily y
+                      WHERE y.sale_date BETWEEN d.day - INTERVAL 6 DAY AND d.day), 0) AS DOUBLE) / 7 AS avg_7d
+FROM days d LEFT JOIN daily x ON x.sale_date = d.day
+""")
+
+SPEND_CTE = """
+spend AS (
+  SELECT customer_id, max(sale_date) AS last_sale_date, count(DISTINCT order_id) AS frequency,
+         CAST(coalesce(sum(final_amount), 0) AS DECIMAL(28,2)) AS monetary
+  FROM net_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY customer_id)
+"""
+
+CUSTOMER_RFM_SEGMENTS_SQL = with_current(f"""
+, {SPEND_CTE.strip()},
+base AS (
+  SELECT customer_id,
+         CAST(date_diff('day', last_sale_date, (SELECT max(last_sale_date) FROM spend) + 1) AS INTEGER)
+           AS recency_days, frequency, monetary,
+         count(*) OVER () AS n
+  FROM spend)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (count(*) OVER (ORDER BY recency_days DESC
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 - count(*) OVER (PARTITION BY recency_days)) / n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INTEGER) AS m_score
+FROM base
+""")
+
+CUSTOMER_REVENUE_CONCENTRATION_SQL = with_current(f"""
+, {SPEND_CTE.strip()},
+ranked AS (
+  SELECT monetary, row_number() OVER (ORDER BY monetary DESC, customer_id ASC) AS r,
+         count(*) OVER () AS n, sum(monetary) OVER () AS total
+  FROM spend)
+SELECT CAST(1 + floor(10 * (r - 1) / n) AS INTEGER) AS decile, count(*) AS customers,
+       CAST(sum(monetary) AS DECIMAL(28,2)) AS revenue,
+       CASE WHEN any_value(total) <> 0 THEN CAST(sum(monetary) AS DOUBLE) / CAST(any_value(total) AS DOUBLE) END
+         AS revenue_share
+FROM ranked GROUP BY 1
+""")
+
+CUSTOMER_ORDER_GAPS_SQL = with_current("""
+SELECT order_id, customer_id, order_date,
+       CAST(row_number() OVER w AS INTEGER) AS order_seq,
+       CAST(date_diff('day', lag(order_date) OVER w, order_date) AS INTEGER) AS gap_days
+FROM orders_current WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)
+""")
+
+CUMULATIVE_CUSTOMER_SPEND_SQL = with_current("""
+SELECT sale_id, customer_id, sale_date, CAST(row_number() OVER w AS INTEGER) AS sale_seq,
+       CAST(sum(final_amount) OVER w AS DECIMAL(28,2)) AS running_spend
+FROM net_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY sale_date, sale_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""")
+
+TOP_PRODUCTS_PER_COUNTRY_SQL = with_current(f"""
+SELECT country_key, rank, product, net_revenue FROM (
+  SELECT country_key, product, net_revenue,
+         CAST(row_number() OVER (PARTITION BY country_key ORDER BY net_revenue DESC NULLS LAST, product)
+              AS INTEGER) AS rank
+  FROM (SELECT {upper_full("trim(country, ' ')")} AS country_key, product,
+               CAST(sum(final_amount) AS DECIMAL(28,2)) AS net_revenue
+        FROM net_sales WHERE customer_match = 'unique' AND product IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+""")
+
+MONTHLY_COHORT_RETENTION_SQL = with_current("""
+, o AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+        FROM orders_current WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM o GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, o.month) AS INTEGER) AS months_since,
+       count(DISTINCT o.customer_id) AS active_customers, any_value(s.cohort_size) AS cohort_size,
+       count(DISTINCT o.customer_id) / any_value(s.cohort_size) AS retention
+FROM o JOIN c USING (customer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2
+""")
+
+REPEAT_PURCHASE_RATE_SQL = with_current("""
+, per AS (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month,
+                 count(DISTINCT order_id) AS n
+          FROM orders_current WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id)
+SELECT cohort_month, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
+FROM per GROUP BY cohort_month
+""")
+
+ORDER_STATUS_FUNNEL_SQL = with_current("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+       count(*) FILTER (WHERE order_status = 'PLACED') AS placed,
+       count(*) FILTER (WHERE order_status = 'SHIPPED') AS shipped,
+       count(*) FILTER (WHERE order_status = 'DELIVERED') AS delivered,
+       count(*) FILTER (WHERE order_status = 'CANCELLED') AS cancelled,
+       count(*) FILTER (WHERE order_status IS NULL
+                        OR order_status NOT IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED')) AS other
+FROM orders_current WHERE order_date IS NOT NULL GROUP BY 1
+""")
+
+CANCELLATION_RATE_BY_PRODUCT_MONTH_SQL = with_current("""
+SELECT product, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+       count(*) FILTER (WHERE order_status = 'CANCELLED') AS cancelled,
+       count(*) FILTER (WHERE order_status = 'CANCELLED') / count(*) AS cancel_rate
+FROM orders_current WHERE order_date IS NOT NULL GROUP BY 1, 2
+""")
+
+PRICE_QUANTILES_BY_PRODUCT_SQL = with_current("""
+, r AS (SELECT product, price, row_number() OVER (PARTITION BY product ORDER BY price) AS pos,
+               count(*) OVER (PARTITION BY product) AS n
+        FROM orders_current WHERE price IS NOT NULL)
+SELECT product, any_value(n) AS orders, min(price) AS p0,
+       min(price) FILTER (WHERE pos = greatest(1, CAST(ceil(n * 25 / 100.0) AS BIGINT))) AS p25,
+       min(price) FILTER (WHERE pos = greatest(1, CAST(ceil(n * 50 / 100.0) AS BIGINT))) AS p50,
+       min(price) FILTER (WHERE pos = greatest(1, CAST(ceil(n * 75 / 100.0) AS BIGINT))) AS p75,
+       min(price) FILTER (WHERE pos = greatest(1, CAST(ceil(n * 90 / 100.0) AS BIGINT))) AS p90,
+       max(price) AS p100
+FROM r GROUP BY product
+""")
+
+COUPON_USAGE_SUMMARY_SQL = with_current("""
+SELECT trim(coupon_code, ' ') AS code, count(*) AS orders,
+       count(*) FILTER (WHERE order_status = 'CANCELLED') AS cancelled,
+       CAST(sum(price) AS DOUBLE) / count(price) AS avg_price,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM orders_current WHERE coupon_code IS NOT NULL AND trim(coupon_code, ' ') <> '' GROUP BY 1
+""")
+
+ORDERS_BEFORE_SIGNUP_SQL = with_current("""
+, one AS (SELECT customer_id, any_value(signup_date) AS signup_date FROM customers_current
+          GROUP BY customer_id HAVING count(*) = 1)
+SELECT o.order_id, o.customer_id, o.order_date, one.signup_date,
+       CAST(date_diff('day', o.order_date, one.signup_date) AS INTEGER) AS days_before
+FROM orders_current o JOIN one USING (customer_id)
+WHERE o.order_date < one.signup_date
+""")
+
+DISCOUNT_RATE_HISTOGRAM_SQL = with_current("""
+SELECT CAST(floor(discount * 100 / total_amount) AS INTEGER) AS pct, count(*) AS sales,
+       CAST(sum(discount) AS DECIMAL(28,2)) AS amount
+FROM sales_current WHERE discount IS NOT NULL AND total_amount > 0 GROUP BY 1
+""")
+
+MULTI_SALE_ORDERS_SQL = with_current("""
+SELECT order_id, count(*) AS sales, CAST(sum(final_amount) AS DECIMAL(28,2)) AS total_final_amount,
+       min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
+FROM sales_current WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+""")
+
+SALES_ORDER_RECONCILIATION_SQL = with_current("""
+SELECT s.sale_id, s.order_id, s.total_amount, CAST(o.quantity * o.price AS DECIMAL(18,2)) AS expected_total,
+       CAST(s.total_amount - o.quantity * o.price AS DECIMAL(18,2)) AS difference
+FROM sales_current s JOIN orders_current o USING (order_id)
+WHERE s.total_amount IS NOT NULL AND o.quantity IS NOT NULL AND o.price IS NOT NULL
+  AND s.total_amount <> o.quantity * o.price
+""")
+
+CUSTOMER_LTV_CURRENT_SELECT = """
+SELECT customer_id, CAST(coalesce(sum(final_amount), 0) AS DECIMAL(28,2)) AS net_revenue,
+       count(DISTINCT order_id) AS orders, count(*) AS sales, min(sale_date) AS first_sale_date,
+       max(sale_date) AS last_sale_date, count(DISTINCT product) AS products,
+       CAST(coalesce(sum(final_amount), 0) AS DOUBLE) / (count(DISTINCT order_id) + 1) AS clv
+FROM net_sales WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+CUSTOMER_LTV_CURRENT_SQL = with_current(CUSTOMER_LTV_CURRENT_SELECT)
+
+TOP_CUSTOMERS_CURRENT_SQL = with_current(f"""
+SELECT CAST(row_number() OVER (ORDER BY net_revenue DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, net_revenue, orders, clv
+FROM ({CUSTOMER_LTV_CURRENT_SELECT}) ORDER BY net_revenue DESC, customer_id LIMIT 20
+""")

@@ -21,6 +21,7 @@ from lakeledger.functions.parsing import (
     trimmed_or_null,
 )
 from lakeledger.operators.latest import winner_per_key
+from lakeledger.plans.sql_rules import with_current
 from lakeledger.sources.landed import LINE_KEY, with_data_columns
 
 ORDER_COLUMNS = [
@@ -213,3 +214,26 @@ def customer_history(landed_customers: DataFrame) -> DataFrame:
         F.lead(F.to_date("load_date")).over(v).alias("valid_to"),
         F.lead("line_no").over(v).isNull().alias("is_current"),
     )
+
+
+# Reference SQL (DuckDB over the landed tables) for the current tables.
+ORDERS_CURRENT_SQL = with_current("""
+SELECT order_id, customer_id, order_date, product, quantity, price, order_status, coupon_code,
+       versions, first_load_date, last_load_date FROM orders_current
+""")
+CUSTOMERS_CURRENT_SQL = with_current("SELECT * FROM customers_current")
+SALES_CURRENT_SQL = with_current("SELECT * FROM sales_current")
+CURATED_SALES_SQL = with_current("SELECT * FROM curated_sales")
+CUSTOMER_HISTORY_SQL = with_current("""
+SELECT customer_id, name_key, email, country, signup_date, CAST(load_date AS DATE) AS valid_from,
+       lead(CAST(load_date AS DATE)) OVER v AS valid_to,
+       lead(line_no) OVER v IS NULL AS is_current
+FROM (
+  SELECT *, row_number() OVER w = 1
+            OR NOT (email IS NOT DISTINCT FROM lag(email) OVER w
+                    AND country IS NOT DISTINCT FROM lag(country) OVER w
+                    AND signup_date IS NOT DISTINCT FROM lag(signup_date) OVER w) AS starts
+  FROM ck2 WINDOW w AS (PARTITION BY customer_id, name_key ORDER BY load_date, source_file, line_no)
+) WHERE starts
+WINDOW v AS (PARTITION BY customer_id, name_key ORDER BY load_date, source_file, line_no)
+""")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions.parsing import parse_date, parse_int, parse_money
+from lakeledger.plans.sql_rules import with_silver
 from lakeledger.sources.store import TableStore
 
 CUSTOMER_COLUMNS = ["customer_id", "name", "email", "country", "signup_date", "load_date", "source_file"]
@@ -132,3 +133,9 @@ def silver_refresh(store: TableStore, bronze: dict[str, DataFrame],
         ("orders", n_orders, bad.get("orders", 0)),
         ("sales", n_sales, bad.get("sales", 0)),
     ]
+
+
+# Reference SQL (DuckDB over the landed tables) for the three silver tables.
+SILVER_CUSTOMERS_SQL = with_silver("SELECT * FROM silver_customers")
+SILVER_ORDERS_SQL = with_silver("SELECT * FROM silver_orders")
+SILVER_SALES_SQL = with_silver("SELECT * FROM silver_sales")
