@@ -21,6 +21,11 @@ from lakeledger.functions.parsing import (
     parse_money,
     status_rank,
 )
+from lakeledger.plans.sql_rules import parse_date as sql_date
+from lakeledger.plans.sql_rules import parse_int as sql_int
+from lakeledger.plans.sql_rules import parse_money as sql_money
+from lakeledger.plans.sql_rules import status_rank as sql_rank
+from lakeledger.plans.sql_rules import upper_full
 from lakeledger.sources.landed import (
     BUSINESS_DATE,
     DATA_COLUMNS,
@@ -378,3 +383,253 @@ def late_data_restatement(landed_orders: DataFrame) -> DataFrame:
         "order_date", "orders_final", "orders_next_day",
         (F.col("orders_final") - F.col("orders_next_day")).alias("late_orders"), "last_load_date",
     )
+
+
+# Reference SQL (DuckDB over the landed tables) for the quality reports.
+def _lines_sql(table: str) -> str:
+    return f"(SELECT DISTINCT ON (source_file, line_no) * FROM {table})"
+
+
+def _blank_sql(x: str) -> str:
+    return f"({x} IS NULL OR trim({x}, ' ') = '')"
+
+
+QUARANTINE_ORDERS_SQL = f"""
+WITH o AS {_lines_sql('landed_orders')},
+q AS (
+  SELECT source_file, line_no, order_id, load_date, 'customer_id' AS column_name, customer_id AS raw_value,
+         CASE WHEN {_blank_sql('customer_id')} THEN 'missing' END AS reason FROM o
+  UNION ALL
+  SELECT source_file, line_no, order_id, load_date, 'order_date', order_date,
+         CASE WHEN {_blank_sql('order_date')} THEN 'missing'
+              WHEN {sql_date('order_date')} IS NULL THEN 'unparseable' END FROM o
+  UNION ALL
+  SELECT source_file, line_no, order_id, load_date, 'product', product,
+         CASE WHEN {_blank_sql('product')} THEN 'missing' END FROM o
+  UNION ALL
+  SELECT source_file, line_no, order_id, load_date, 'quantity', quantity,
+         CASE WHEN {_blank_sql('quantity')} THEN 'missing'
+              WHEN {sql_int('quantity')} IS NULL THEN 'unparseable'
+              WHEN {sql_int('quantity')} < 1 THEN 'out_of_range' END FROM o
+  UNION ALL
+  SELECT source_file, line_no, order_id, load_date, 'price', price,
+         CASE WHEN {_blank_sql('price')} THEN 'missing'
+              WHEN {sql_money('price')} IS NULL THEN 'unparseable'
+              WHEN {sql_money('price')} <= 0 THEN 'out_of_range' END FROM o
+  UNION ALL
+  SELECT source_file, line_no, order_id, load_date, 'order_status', order_status,
+         CASE WHEN {_blank_sql('order_status')} THEN 'missing'
+              WHEN upper(trim(order_status, ' ')) NOT IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED')
+              THEN 'unknown_value' END FROM o)
+SELECT source_file, line_no, column_name, order_id, load_date, raw_value, reason FROM q
+WHERE reason IS NOT NULL
+"""
+
+_SALE_AMOUNTS = ("total_amount", "discount", "tax", "final_amount")
+
+
+def _sale_amount_branch(c: str) -> str:
+    missing = f"({c} IS NOT NULL AND trim({c}, ' ') = '')" if c == "discount" else _blank_sql(c)
+    unparse = f"({c} IS NOT NULL AND {sql_money(c)} IS NULL)" if c == "discount" else f"{sql_money(c)} IS NULL"
+    return f"""SELECT source_file, line_no, sale_id, load_date, '{c}', {c},
+         CASE WHEN {missing} THEN 'missing' WHEN {unparse} THEN 'unparseable'
+              WHEN {sql_money(c)} < 0 THEN 'out_of_range' END FROM s"""
+
+
+QUARANTINE_SALES_SQL = f"""
+WITH s AS {_lines_sql('landed_sales')},
+q AS (
+  SELECT source_file, line_no, sale_id, load_date, 'order_id' AS column_name, order_id AS raw_value,
+         CASE WHEN {_blank_sql('order_id')} THEN 'missing' END AS reason FROM s
+  UNION ALL
+  SELECT source_file, line_no, sale_id, load_date, 'sale_date', sale_date,
+         CASE WHEN {_blank_sql('sale_date')} THEN 'missing'
+              WHEN {sql_date('sale_date')} IS NULL THEN 'unparseable' END FROM s
+  UNION ALL
+  {' UNION ALL '.join(_sale_amount_branch(c) for c in _SALE_AMOUNTS)})
+SELECT source_file, line_no, column_name, sale_id, load_date, raw_value, reason FROM q
+WHERE reason IS NOT NULL
+"""
+
+QUARANTINE_CUSTOMERS_SQL = f"""
+WITH c AS {_lines_sql('landed_customers')},
+q AS (
+  SELECT source_file, line_no, load_date, 'customer_id' AS column_name, customer_id AS raw_value,
+         CASE WHEN {_blank_sql('customer_id')} THEN 'missing'
+              WHEN NOT regexp_full_match(trim(customer_id, ' '), '[0-9]+') THEN 'unparseable'
+              WHEN customer_id <> trim(customer_id, ' ') THEN 'padded' END AS reason FROM c
+  UNION ALL
+  SELECT source_file, line_no, load_date, 'name', name,
+         CASE WHEN {_blank_sql('name')} THEN 'missing'
+              WHEN name <> trim(name, ' ') THEN 'padded' END FROM c
+  UNION ALL
+  SELECT source_file, line_no, load_date, 'email', email,
+         CASE WHEN {_blank_sql('email')} THEN 'missing'
+              WHEN NOT regexp_full_match(email, '[^@]+@[^@]+') THEN 'unparseable' END FROM c
+  UNION ALL
+  SELECT source_file, line_no, load_date, 'signup_date', signup_date,
+         CASE WHEN {_blank_sql('signup_date')} THEN 'missing'
+              WHEN NOT regexp_full_match(signup_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   OR try_strptime(signup_date, '%Y-%m-%d') IS NULL THEN 'unparseable' END FROM c)
+SELECT source_file, line_no, column_name, load_date, raw_value, reason FROM q WHERE reason IS NOT NULL
+"""
+
+
+def _profile_branch(table: str, col: str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE {col} IS NULL) AS null_count,
+       count(*) FILTER (WHERE regexp_full_match({col}, '\\s*')) AS blank_count,
+       count(DISTINCT {col}) AS distinct_count, CAST(max(length({col})) AS INTEGER) AS max_length
+FROM landed_{table}"""
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_branch(t, c) for t in ("customers", "orders", "sales") for c in DATA_COLUMNS[t]
+)
+
+
+def _repeat_branch(table: str) -> str:
+    cols = ", ".join(DATA_COLUMNS[table])
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM landed_{table}) AS landed_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT source_file, line_no FROM landed_{table})) AS distinct_lines,
+       (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM landed_{table})) AS distinct_contents"""
+
+
+REPEAT_PROFILE_SQL = f"""
+SELECT table_name, landed_rows, distinct_lines, distinct_contents,
+       landed_rows - distinct_lines AS repeated_landings, distinct_lines - distinct_contents AS repeated_contents
+FROM ({' UNION ALL '.join(_repeat_branch(t) for t in ('customers', 'orders', 'sales'))})
+"""
+
+
+def _late_branch(table: str) -> str:
+    d = BUSINESS_DATE[table]
+    return f"""SELECT '{table}' AS table_name,
+       CAST(date_diff('day', {sql_date(d)}, CAST(load_date AS DATE)) AS INTEGER) AS lateness_days
+FROM {_lines_sql('landed_' + table)} WHERE {sql_date(d)} IS NOT NULL"""
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT table_name, lateness_days, count(*) AS rows
+FROM ({' UNION ALL '.join(_late_branch(t) for t in ('customers', 'orders', 'sales'))})
+GROUP BY 1, 2
+"""
+
+ORPHAN_SALES_SQL = """
+SELECT sale_id, order_id, min(load_date) AS first_load_date FROM landed_sales s
+WHERE order_id IS NULL OR NOT EXISTS (SELECT 1 FROM landed_orders o WHERE o.order_id = s.order_id)
+GROUP BY sale_id, order_id
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT order_id, customer_id, count(DISTINCT (source_file, line_no)) AS versions FROM landed_orders o
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM landed_customers c WHERE c.customer_id = o.customer_id)
+GROUP BY order_id, customer_id
+"""
+
+ORDERS_WITHOUT_SALE_SQL = f"""
+WITH o AS (SELECT * FROM {_lines_sql('landed_orders')} x
+           WHERE NOT EXISTS (SELECT 1 FROM landed_sales s WHERE s.order_id = x.order_id))
+SELECT order_id, arg_max(upper(trim(order_status, ' ')),
+                         ({sql_rank('order_status')}, load_date, source_file, line_no)) AS status,
+       count(*) AS versions
+FROM o GROUP BY order_id
+"""
+
+SHARED_CUSTOMER_IDS_SQL = f"""
+WITH c AS (SELECT trim(customer_id, ' ') AS customer_id, {upper_full("trim(name, ' ')")} AS nk,
+                  source_file, line_no
+           FROM landed_customers WHERE customer_id IS NOT NULL AND trim(customer_id, ' ') <> ''),
+per AS (SELECT customer_id, count(DISTINCT nk) AS names, count(DISTINCT (source_file, line_no)) AS lines
+        FROM c GROUP BY customer_id HAVING count(DISTINCT nk) >= 2)
+SELECT p.customer_id, p.names, p.lines,
+       (SELECT count(DISTINCT order_id) FROM landed_orders o
+        WHERE trim(o.customer_id, ' ') = p.customer_id) AS orders
+FROM per p
+"""
+
+SALE_AMOUNT_CHECK_SQL = f"""
+WITH s AS (
+  SELECT source_file, line_no, sale_id, {sql_money('total_amount')} AS t,
+         coalesce({sql_money('discount')}, 0) AS d, {sql_money('tax')} AS x, {sql_money('final_amount')} AS f
+  FROM {_lines_sql('landed_sales')}
+  WHERE discount IS NULL OR {sql_money('discount')} IS NOT NULL),
+c AS (
+  SELECT source_file, line_no, 'final' AS "check", sale_id, CAST(f - (t - d + x) AS DECIMAL(18,2)) AS difference,
+         f <> t - d + x AS bad FROM s
+  UNION ALL
+  SELECT source_file, line_no, 'tax', sale_id, CAST(x - (t - d) * 0.1 AS DECIMAL(18,2)),
+         abs(x - (t - d) * 0.1) > 0.01 FROM s
+  UNION ALL
+  SELECT source_file, line_no, 'discount', sale_id, CAST(d - (t * 0.2 + 0.01) AS DECIMAL(18,2)),
+         d < 0 OR d > t * 0.2 + 0.01 FROM s)
+SELECT source_file, line_no, "check", sale_id, difference FROM c WHERE bad
+"""
+
+DROP_COMPLETENESS_SQL = """
+SELECT load_date, bool_or(table_name = 'customers') AS has_customers, bool_or(table_name = 'orders') AS has_orders,
+       bool_or(table_name = 'sales') AS has_sales, count(*) AS files, max(landed_at) AS last_landed_at,
+       bool_or(table_name = 'customers') AND bool_or(table_name = 'orders') AND bool_or(table_name = 'sales')
+         AS complete
+FROM drop_files GROUP BY load_date
+"""
+
+def _expected_header_sql(p: str = "") -> str:
+    return (
+        f"CASE {p}table_name WHEN 'customers' THEN 'customer_id,name,email,country,signup_date' "
+        "WHEN 'sales' THEN 'sale_id,order_id,sale_date,total_amount,discount,tax,final_amount' "
+        "WHEN 'orders' THEN 'order_id,customer_id,order_date,product,quantity,price,order_status' "
+        f"|| CASE WHEN {p}load_date >= '2026-07-01' THEN ',coupon_code' ELSE '' END END"
+    )
+
+LANDING_FILE_AUDIT_SQL = f"""
+WITH counts AS (
+  SELECT 'customers' AS table_name, source_file, count(DISTINCT line_no) AS n FROM landed_customers GROUP BY 2
+  UNION ALL SELECT 'orders', source_file, count(DISTINCT line_no) FROM landed_orders GROUP BY 2
+  UNION ALL SELECT 'sales', source_file, count(DISTINCT line_no) FROM landed_sales GROUP BY 2)
+SELECT m.file_id, m.table_name, m.load_date, m.source_file,
+       coalesce(m.header = ({_expected_header_sql('m.')}), false) AS header_ok, m.declared_rows,
+       coalesce(c.n, 0) AS landed_rows, m.declared_rows - coalesce(c.n, 0) AS row_gap,
+       CAST(row_number() OVER (PARTITION BY m.source_file ORDER BY m.landed_at, m.file_id) AS INTEGER)
+         AS landing_number
+FROM drop_files m LEFT JOIN counts c ON c.table_name = m.table_name AND c.source_file = m.source_file
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+WITH l AS (SELECT order_id, upper(trim(order_status, ' ')) AS s, load_date, source_file, line_no
+           FROM {_lines_sql('landed_orders')}),
+p AS (SELECT lag(s) OVER w AS from_status, s AS to_status, row_number() OVER w AS i FROM l
+      WINDOW w AS (PARTITION BY order_id ORDER BY load_date, source_file, line_no))
+SELECT from_status, to_status, count(*) AS transitions,
+       {sql_rank('to_status')} < {sql_rank('from_status')} AS regression
+FROM p WHERE i > 1 AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2
+"""
+
+LATE_DATA_RESTATEMENT_SQL = f"""
+WITH r AS (SELECT order_id, {sql_date('order_date')} AS order_date, load_date FROM landed_orders),
+per AS (SELECT order_date, order_id, min(load_date) AS first_load, max(load_date) AS last_load
+        FROM r WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT order_date, count(*) AS orders_final,
+       count(*) FILTER (WHERE first_load <= strftime(order_date + 1, '%Y-%m-%d')) AS orders_next_day,
+       count(*) - count(*) FILTER (WHERE first_load <= strftime(order_date + 1, '%Y-%m-%d')) AS late_orders,
+       max(last_load) AS last_load_date
+FROM per GROUP BY order_date
+"""
+
+HEADER_VARIANTS_SQL = f"""
+WITH h AS (SELECT *, coalesce(header = ({_expected_header_sql()}), false) AS ok,
+                  list_sort(list_distinct(string_split(header, ','))) AS names FROM drop_files)
+SELECT table_name, header, count(*) AS files, min(load_date) AS first_load_date, max(load_date) AS last_load_date,
+       bool_and(ok) AS expected,
+       bool_or(CASE table_name
+         WHEN 'customers' THEN names = list_sort(['customer_id','name','email','country','signup_date'])
+         WHEN 'sales' THEN names = list_sort(['sale_id','order_id','sale_date','total_amount','discount','tax',
+                                              'final_amount'])
+         WHEN 'orders' THEN names = list_sort(['order_id','customer_id','order_date','product','quantity','price',
+                                               'order_status'])
+                         OR names = list_sort(['order_id','customer_id','order_date','product','quantity','price',
+                                               'order_status','coupon_code'])
+         ELSE false END) AS same_columns
+FROM h GROUP BY table_name, header
+"""
