@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.plans import analytics, bronze, current, gold, quality, silver
+from lakeledger.plans import analytics, bronze, current, export, gold, incremental, quality, refresh, silver
+from lakeledger.sources import csv_files
 from lakeledger.sources.landed import TABLES, read_landed, read_manifest
 from lakeledger.sources.store import TableStore, checkpoint_root
 
@@ -254,3 +255,92 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_data_restatement(read_landed(spark, folder, "orders"))
+
+
+# -- stateful jobs: bronze, refreshes, merges, exports ------------------------
+
+def _latest_common_date(land: dict[str, DataFrame]) -> str:
+    """The latest load date on which customers, orders and sales all landed."""
+    common = None
+    for df in land.values():
+        d = df.select("load_date").distinct()
+        common = d if common is None else common.join(d, "load_date")
+    return common.agg({"load_date": "max"}).first()[0]
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot of the orders drop into bronze, for the latest date on which all tables landed."""
+    orders = read_landed(spark, folder, "orders")
+    day = _latest_common_date(landed(spark, folder))
+    store = run_store(spark, "bronze-ingest")
+    bronze.bronze_snapshot(store, orders, "orders", day, read_manifest(spark, folder))
+    return store.read("bronze", "orders")
+
+
+def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots all three tables for the latest date on which all three landed."""
+    land = landed(spark, folder)
+    store = run_store(spark, "bronze-refresh")
+    report = bronze.bronze_refresh(store, land, _latest_common_date(land), read_manifest(spark, folder))
+    return spark.createDataFrame(report, "table_name string, row_count bigint")
+
+
+def bronze_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends every landed orders file to a bronze history, committing 100 load dates at a time."""
+    store = run_store(spark, "bronze-backfill")
+    bronze.bronze_backfill(store, read_landed(spark, folder, "orders"), "orders", dates_per_batch=100)
+    return bronze.read_history(store, "orders")
+
+
+def _backfilled(spark: SparkSession, folder: str, name: str) -> tuple[TableStore, dict[str, DataFrame]]:
+    store = run_store(spark, name)
+    land = landed(spark, folder)
+    for t in TABLES:
+        bronze.bronze_backfill(store, land[t], t)
+    return store, {t: bronze.read_history(store, t) for t in TABLES}
+
+
+def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze history of all landed files, then the three silver tables rebuilt."""
+    store, history = _backfilled(spark, folder, "silver-refresh")
+    report = silver.silver_refresh(store, history)
+    return spark.createDataFrame(report, "table_name string, row_count bigint, bad_values bigint")
+
+
+def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver sales over all landed rows, then the four gold tables replaced."""
+    store, history = _backfilled(spark, folder, "gold-refresh")
+    silver.silver_refresh(store, history)
+    report = gold.gold_refresh(store, store.read("silver", "sales"))
+    return spark.createDataFrame(report, "table_name string, row_count bigint")
+
+
+def lakehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of bronze, silver and gold from all landed files."""
+    report = refresh.lakehouse_refresh(run_store(spark, "lakehouse"), landed(spark, folder))
+    return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
+
+
+def silver_orders_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges all landed order dates into a stored current-orders table, 60 dates per merge."""
+    store = run_store(spark, "orders-merge")
+    return incremental.merge_orders(store, read_landed(spark, folder, "orders"), dates_per_merge=60)
+
+
+def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies all landed dates to a stored daily summary, 100 load dates per step."""
+    store = run_store(spark, "daily-incremental")
+    return incremental.apply_daily_summary(store, landed(spark, folder), dates_per_step=100)
+
+
+def curated_sales_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports curated sales into a month-partitioned folder of this run."""
+    out = f"{run_store(spark, 'export').root}/curated_sales"
+    return export.curated_sales_export(curated_sales(spark, folder), out)
+
+
+def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the landed customers' data columns as headered CSV and reads them back."""
+    cols = ["customer_id", "name", "email", "country", "signup_date"]
+    out = f"{run_store(spark, 'csv').root}/customers"
+    return csv_files.csv_roundtrip(read_landed(spark, folder, "customers").select(cols), out)

@@ -118,3 +118,11 @@ def read_history(store: TableStore, table: str) -> DataFrame:
     return with_data_columns(hist, table).select(
         *DATA_COLUMNS[table], "load_date", "source_file", "line_no"
     )
+
+
+# Reference SQL (DuckDB over the landed tables) for the bronze orders history.
+BRONZE_BACKFILL_SQL = """
+SELECT order_id, customer_id, order_date, product, quantity, price, order_status, coupon_code,
+       load_date, source_file, line_no
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM landed_orders)
+"""

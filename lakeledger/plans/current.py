@@ -47,31 +47,46 @@ def typed_order_lines(landed_orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_current(landed_orders: DataFrame) -> DataFrame:
-    """One row per order id, from its most advanced landed version.
+PRECEDENCE = ["_rank", "_load_date", "_source_file", "_line_no"]
 
-    Precedence: highest status rank, then latest load date, greatest source
-    file, greatest line. ``versions`` counts distinct landed lines. The input
-    is hash-partitioned by order id once; deduplicating the lines and picking
-    the winner both reuse that partitioning, so the job shuffles once.
+
+def order_state(landed_orders: DataFrame) -> DataFrame:
+    """Current order rows plus the precedence of the winning line.
+
+    The precedence columns let a later merge decide whether an incoming line
+    beats the stored one without re-reading history.
     """
     lines = (
         typed_order_lines(landed_orders)
         .repartition("order_id")
         .dropDuplicates(["order_id", *LINE_KEY])
+        .withColumns({"_rank": F.col("status_rank"), "_load_date": F.col("load_date"),
+                      "_source_file": F.col("source_file"), "_line_no": F.col("line_no")})
     )
     cur = winner_per_key(
         lines,
         ["order_id"],
-        ["status_rank", "load_date", "source_file", "line_no"],
-        ["customer_id", "order_date", "product", "quantity", "price", "order_status", "coupon_code"],
+        PRECEDENCE,
+        ["customer_id", "order_date", "product", "quantity", "price", "order_status", "coupon_code",
+         *PRECEDENCE],
         extra=[
             F.count("*").alias("versions"),
             F.min("load_date").alias("first_load_date"),
             F.max("load_date").alias("last_load_date"),
         ],
     )
-    return cur.select(ORDER_COLUMNS)
+    return cur.select(*ORDER_COLUMNS, *PRECEDENCE)
+
+
+def orders_current(landed_orders: DataFrame) -> DataFrame:
+    """One row per order id, from its most advanced landed version.
+
+    Precedence: highest status rank, then latest load date, greatest source
+    file, greatest line. ``versions`` counts distinct landed lines. The input
+    is hash-partitioned by order id once; deduplicating the lines and picking
+    the winner both reuse that partitioning, so the job shuffles once.
+    """
+    return order_state(landed_orders).select(ORDER_COLUMNS)
 
 
 CUSTOMER_COLUMNS = [

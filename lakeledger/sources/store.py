@@ -99,7 +99,8 @@ class TableStore:
 
     # -- replaced tables ----------------------------------------------------
     def replace(self, df: DataFrame, layer: str, table: str,
-                run_id: str | None = None, partition_by: list[str] | None = None) -> int:
+                run_id: str | None = None, note: str | None = None,
+                partition_by: list[str] | None = None) -> int:
         """Writes ``df`` as the new version of ``layer.table``; returns its rows."""
         version = new_version()
         path = f"{self.table_path(layer, table)}/v={version}"
@@ -108,7 +109,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.commit(layer, table, "replace", version, rows, run_id)
+        self.commit(layer, table, "replace", version, rows, run_id, note)
         return rows
 
     def read(self, layer: str, table: str) -> DataFrame:
