@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.plans import analytics, bronze, current, export, gold, incremental, quality, refresh, silver
 from lakeledger.sources import csv_files
+from lakeledger.streaming import jobs as stream_jobs
+from lakeledger.streaming import sources as stream_sources
 from lakeledger.sources.landed import TABLES, read_landed, read_manifest
 from lakeledger.sources.store import TableStore, checkpoint_root
 
@@ -344,3 +346,52 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["customer_id", "name", "email", "country", "signup_date"]
     out = f"{run_store(spark, 'csv').root}/customers"
     return csv_files.csv_roundtrip(read_landed(spark, folder, "customers").select(cols), out)
+
+
+# -- streaming jobs: the landed tables consumed as streams of files -----------
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[TableStore, str]:
+    store = run_store(spark, name)
+    return store, f"{store.root}/_checkpoint"
+
+
+def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams landed orders files into a bronze history, exactly once per file."""
+    store, cp = _stream_run(spark, "bronze-stream")
+    stream = stream_sources.landed_stream(spark, folder, "orders", file_pattern="landed_orders.parquet")
+    target = f"{store.root}/bronze_orders"
+    stream_jobs.start_bronze_stream(stream, "orders", target, cp).awaitTermination()
+    return stream_jobs.read_bronze_stream(spark, target)
+
+
+def streaming_sale_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams landed sales into a deduplicated table, first arrival winning."""
+    store, cp = _stream_run(spark, "sale-dedup")
+    stream = stream_sources.landed_stream(spark, folder, "sales", file_pattern="landed_sales.parquet")
+    target = f"{store.root}/sales_dedup"
+    stream_jobs.start_sale_dedup(stream, target, cp).awaitTermination()
+    return stream_jobs.read_sale_dedup(spark, target)
+
+
+def streaming_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams landed order versions into the current orders table with per-batch upserts."""
+    store, cp = _stream_run(spark, "order-upsert")
+    stream = stream_sources.landed_stream(spark, folder, "orders", file_pattern="landed_orders.parquet")
+    stream_jobs.start_order_upsert(stream, store, cp).awaitTermination()
+    return stream_jobs.read_order_upsert(store)
+
+
+def streaming_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams landed orders into per-order-date counts with a seven-day lateness allowance."""
+    store, cp = _stream_run(spark, "daily-orders")
+    stream = stream_sources.landed_stream(spark, folder, "orders", file_pattern="landed_orders.parquet")
+    stream_jobs.start_daily_orders(stream, store, cp).awaitTermination()
+    return stream_jobs.read_daily_orders(store)
+
+
+def landing_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the file manifest into hourly arrival counts per table."""
+    store, cp = _stream_run(spark, "arrivals")
+    stream = stream_sources.manifest_stream(spark, folder, file_pattern="drop_files.parquet")
+    stream_jobs.start_arrivals_hourly(stream, store, cp).awaitTermination()
+    return stream_jobs.read_arrivals_hourly(store)
