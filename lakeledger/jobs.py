@@ -13,7 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.plans import analytics, bronze, current, export, gold, incremental, quality, refresh, silver
+from lakeledger.plans import (
+    analytics,
+    approx,
+    bronze,
+    current,
+    export,
+    gold,
+    incremental,
+    models,
+    quality,
+    refresh,
+    silver,
+)
 from lakeledger.sources import csv_files
 from lakeledger.streaming import jobs as stream_jobs
 from lakeledger.streaming import sources as stream_sources
@@ -395,3 +407,40 @@ def landing_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
     stream = stream_sources.manifest_stream(spark, folder, file_pattern="drop_files.parquet")
     stream_jobs.start_arrivals_hourly(stream, store, cp).awaitTermination()
     return stream_jobs.read_arrivals_hourly(store)
+
+
+# -- approximate statistics --------------------------------------------------------
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_distinct_customers(read_landed(spark, folder, "orders"))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_price_quantiles(read_landed(spark, folder, "orders"))
+
+
+def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_customers(read_landed(spark, folder, "orders"))
+
+
+# -- models -------------------------------------------------------------------------
+
+def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fits the cancellation model and stores its coefficients in this run's store."""
+    store = run_store(spark, "cancel-model")
+    store.replace(models.fit_cancellation_model(orders_current(spark, folder)), "gold", "cancellation_model")
+    return store.read("gold", "cancellation_model")
+
+
+def cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    orders = orders_current(spark, folder)
+    return models.score_cancellations(orders, models.fit_cancellation_model(orders))
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments(curated_sales(spark, folder))
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    daily = rolling_7day_revenue(spark, folder).select("day", "net_revenue")
+    return models.forecast_daily_revenue(daily)
