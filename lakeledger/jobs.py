@@ -25,6 +25,7 @@ from lakeledger.plans import (
     quality,
     refresh,
     silver,
+    synth,
 )
 from lakeledger.sources import csv_files
 from lakeledger.streaming import jobs as stream_jobs
@@ -444,3 +445,44 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     daily = rolling_7day_revenue(spark, folder).select("day", "net_revenue")
     return models.forecast_daily_revenue(daily)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return current.customer_identity_clusters(read_landed(spark, folder, "customers"))
+
+
+# -- synthetic tables sized like the landed ones ----------------------------------
+
+def _sizes_and_year(spark: SparkSession, folder: str) -> tuple[int, int, int, int]:
+    land = landed(spark, folder)
+    year = int(land["orders"].agg({"load_date": "min"}).first()[0][:4])
+    return land["customers"].count(), land["orders"].count(), land["sales"].count(), year
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic customers as landed customer rows, for the landing's first year."""
+    n_c, _, _, year = _sizes_and_year(spark, folder)
+    return synth.generate_customers(spark, n_c, seed=42, year=year)
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic orders as landed order rows, over synthetic customers."""
+    n_c, n_o, _, year = _sizes_and_year(spark, folder)
+    customers = synth.customers_indexed(spark, n_c, 42, year)
+    return synth.generate_orders(customers, n_c, n_o, seed=42, year=year)
+
+
+def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic sales as landed sale rows, over synthetic orders."""
+    n_c, n_o, n_s, year = _sizes_and_year(spark, folder)
+    customers = synth.customers_indexed(spark, n_c, 42, year)
+    orders = synth.orders_indexed(customers, n_c, n_o, 42, year)
+    return synth.generate_sales(orders, n_o, n_s, seed=42)
+
+
+def seed_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands synthetic tables, sized like the landed ones, as CSV for the last load date."""
+    n_c, n_o, n_s, year = _sizes_and_year(spark, folder)
+    day = read_landed(spark, folder, "orders").agg({"load_date": "max"}).first()[0]
+    root = f"{run_store(spark, 'seed').root}/landing"
+    return synth.seed_landing(spark, root, day, (n_c, n_o, n_s), seed=42, year=year)

@@ -252,3 +252,36 @@ FROM (
 ) WHERE starts
 WINDOW v AS (PARTITION BY customer_id, name_key ORDER BY load_date, source_file, line_no)
 """)
+
+
+def customer_identity_clusters(landed_customers: DataFrame) -> DataFrame:
+    """Groups landed customer lines that belong to one person.
+
+    Lines are linked when their normalised emails are equal and non-empty,
+    or when both their customer number and name key are equal and non-empty;
+    clusters are the connected components of these links. ``cluster_id`` is
+    the smallest member key ``source_file#line_no`` (compared as text).
+    """
+    from lakeledger.operators.components import connected_components
+
+    lines = landed_customers.dropDuplicates(LINE_KEY).select(
+        "source_file", "line_no",
+        F.concat_ws("#", "source_file", F.col("line_no").cast("string")).alias("node"),
+        F.lower(F.trim("email")).alias("email"),
+        F.trim("customer_id").alias("cid"),
+        F.upper(F.trim("name")).alias("nk"),
+    )
+    email_key = F.when(F.col("email") != "", F.concat(F.lit("e:"), F.col("email")))
+    person_key = F.when(
+        (F.col("cid") != "") & (F.col("nk") != ""), F.concat(F.lit("p:"), F.col("cid"), F.lit("\u0000"), F.col("nk"))
+    )
+    edges = lines.select("node", F.explode(F.array(email_key, person_key)).alias("key"))
+    comp = connected_components(edges, "node", "key")
+    sized = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    return (
+        lines.select("source_file", "line_no", "node")
+        .join(comp, "node")
+        .join(sized, "component")
+        .select("source_file", "line_no", F.col("component").alias("cluster_id"), "cluster_size")
+    )
+
