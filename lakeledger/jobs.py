@@ -46,8 +46,13 @@ def run_store(spark: SparkSession, name: str) -> TableStore:
 # -- silver and gold over the full bronze history ---------------------------
 
 def bronze_history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Bronze history of every table as a plan: one row per distinct landed line."""
-    return {t: bronze.history_rows(df, t) for t, df in landed(spark, folder).items()}
+    """Bronze history of every table as a plan: one row per distinct landed line.
+
+    Sales lines are partitioned by order id while deduplicating, which the
+    join of sales to orders then reuses.
+    """
+    land = landed(spark, folder)
+    return {t: bronze.history_rows(df, t, by=["order_id"] if t == "sales" else None) for t, df in land.items()}
 
 
 def silver_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.sources.landed import DATA_COLUMNS, LINE_KEY, TABLES, with_data_columns
+from lakeledger.sources.landed import DATA_COLUMNS, TABLES, distinct_lines, with_data_columns
 from lakeledger.sources.store import TableStore
 
 
@@ -34,9 +34,8 @@ def snapshot_rows(landed: DataFrame, table: str, load_date: str,
     """
     cols = columns or DATA_COLUMNS[table]
     day = with_data_columns(landed, table).filter(F.col("load_date") == F.lit(load_date))
-    return (
-        day.dropDuplicates(LINE_KEY)
-        .select(*cols, F.lit(load_date).alias("load_date"), "source_file")
+    return distinct_lines(day.select(*cols, "load_date", "source_file", "line_no")).select(
+        *cols, F.lit(load_date).alias("load_date"), "source_file"
     )
 
 
@@ -72,13 +71,15 @@ def bronze_refresh(store: TableStore, landed: dict[str, DataFrame], load_date: s
 HISTORY = "{table}_history"
 
 
-def history_rows(landed: DataFrame, table: str) -> DataFrame:
-    """Bronze history shape: every data column (NULL where a header lacks it) plus lineage."""
-    return (
-        with_data_columns(landed, table)
-        .dropDuplicates(LINE_KEY)
-        .select(*DATA_COLUMNS[table], "load_date", "source_file", F.col("line_no").cast("int"))
+def history_rows(landed: DataFrame, table: str, by: list[str] | None = None) -> DataFrame:
+    """Bronze history shape: every data column (NULL where a header lacks it) plus lineage.
+
+    ``by`` hash-partitions the lines on columns a following join uses.
+    """
+    cols = with_data_columns(landed, table).select(
+        *DATA_COLUMNS[table], "load_date", "source_file", F.col("line_no").cast("int")
     )
+    return distinct_lines(cols, by)
 
 
 def loaded_files(store: TableStore, table: str) -> DataFrame | None:

@@ -22,7 +22,7 @@ from lakeledger.functions.parsing import (
 )
 from lakeledger.operators.latest import winner_per_key
 from lakeledger.plans.sql_rules import with_current
-from lakeledger.sources.landed import LINE_KEY, with_data_columns
+from lakeledger.sources.landed import distinct_lines, with_data_columns
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "order_date", "product", "quantity", "price", "order_status",
@@ -57,9 +57,7 @@ def order_state(landed_orders: DataFrame) -> DataFrame:
     beats the stored one without re-reading history.
     """
     lines = (
-        typed_order_lines(landed_orders)
-        .repartition("order_id")
-        .dropDuplicates(["order_id", *LINE_KEY])
+        distinct_lines(typed_order_lines(landed_orders), by=["order_id"])
         .withColumns({"_rank": F.col("status_rank"), "_load_date": F.col("load_date"),
                       "_source_file": F.col("source_file"), "_line_no": F.col("line_no")})
     )
@@ -106,10 +104,8 @@ def keyed_customer_lines(landed_customers: DataFrame) -> DataFrame:
         parse_date("signup_date").alias("signup_date"),
         "load_date", "source_file", "line_no",
     )
-    return (
-        c.filter(F.col("customer_id").isNotNull() & (F.col("name_key") != ""))
-        .repartition("customer_id", "name_key")
-        .dropDuplicates(["customer_id", "name_key", *LINE_KEY])
+    return distinct_lines(
+        c.filter(F.col("customer_id").isNotNull() & (F.col("name_key") != "")), by=["customer_id", "name_key"]
     )
 
 
@@ -264,13 +260,13 @@ def customer_identity_clusters(landed_customers: DataFrame) -> DataFrame:
     """
     from lakeledger.operators.components import connected_components
 
-    lines = landed_customers.dropDuplicates(LINE_KEY).select(
+    lines = distinct_lines(landed_customers.select(
         "source_file", "line_no",
         F.concat_ws("#", "source_file", F.col("line_no").cast("string")).alias("node"),
         F.lower(F.trim("email")).alias("email"),
         F.trim("customer_id").alias("cid"),
         F.upper(F.trim("name")).alias("nk"),
-    )
+    ))
     email_key = F.when(F.col("email") != "", F.concat(F.lit("e:"), F.col("email")))
     person_key = F.when(
         (F.col("cid") != "") & (F.col("nk") != ""), F.concat(F.lit("p:"), F.col("cid"), F.lit("\u0000"), F.col("nk"))

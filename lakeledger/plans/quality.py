@@ -30,6 +30,7 @@ from lakeledger.sources.landed import (
     BUSINESS_DATE,
     DATA_COLUMNS,
     LINE_KEY,
+    distinct_lines,
     expected_header_column,
     with_data_columns,
 )
@@ -62,7 +63,7 @@ def _quarantine(lines: DataFrame, reasons: dict[str, F.Column], ident: list[str]
 
 def quarantine_orders(landed_orders: DataFrame) -> DataFrame:
     """Order values that are missing, unparseable, out of range or unknown, by file and line."""
-    o = landed_orders.dropDuplicates(LINE_KEY)
+    o = distinct_lines(landed_orders)
     c = F.col
     status_known = F.upper(F.trim(c("order_status"))).isin(list(STATUS_RANKS))
     reasons = {
@@ -92,7 +93,7 @@ def quarantine_orders(landed_orders: DataFrame) -> DataFrame:
 
 def quarantine_sales(landed_sales: DataFrame) -> DataFrame:
     """Sale values that are missing, unparseable or negative, by file and line."""
-    s = landed_sales.dropDuplicates(LINE_KEY)
+    s = distinct_lines(landed_sales)
     c = F.col
     reasons = {
         "order_id": _first_reason([(_blank(c("order_id")), "missing")]),
@@ -118,7 +119,7 @@ def quarantine_sales(landed_sales: DataFrame) -> DataFrame:
 
 def quarantine_customers(landed_customers: DataFrame) -> DataFrame:
     """Customer values that are missing, malformed or space-padded, by file and line."""
-    cu = landed_customers.dropDuplicates(LINE_KEY)
+    cu = distinct_lines(landed_customers)
     c = F.col
     email_ok = c("email").rlike(r"^[^@]+@[^@]+$")
     reasons = {
@@ -201,7 +202,7 @@ def late_arrival_profile(landed: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in landed.items():
         d = parse_date(F.col(BUSINESS_DATE[table]))
-        lines = df.dropDuplicates(LINE_KEY).select(
+        lines = distinct_lines(df).select(
             F.datediff(F.to_date("load_date"), d).cast("int").alias("lateness_days")
         ).filter(F.col("lateness_days").isNotNull())
         parts.append(lines.groupBy("lateness_days").agg(F.count("*").alias("rows"))
@@ -225,7 +226,7 @@ def orphan_orders(landed_orders: DataFrame, landed_customers: DataFrame) -> Data
     rows = landed_orders.filter(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
     return (
         rows.select("order_id", "customer_id", *LINE_KEY)
-        .dropDuplicates()
+        .distinct()
         .groupBy("order_id", "customer_id")
         .agg(F.count("*").alias("versions"))
     )
@@ -238,9 +239,8 @@ def orders_without_sale(landed_orders: DataFrame, landed_sales: DataFrame) -> Da
         landed_orders.join(sold, "order_id", "left_anti")
         .select("order_id", F.upper(F.trim("order_status")).alias("status"),
                 status_rank("order_status").alias("_rank"), "load_date", *LINE_KEY)
-        .repartition("order_id")
-        .dropDuplicates(["order_id", *LINE_KEY])
     )
+    rows = distinct_lines(rows, by=["order_id"])
     return rows.groupBy("order_id").agg(
         F.max_by("status", F.struct("_rank", "load_date", "source_file", "line_no")).alias("status"),
         F.count("*").alias("versions"),
@@ -268,7 +268,7 @@ def shared_customer_ids(landed_customers: DataFrame, landed_orders: DataFrame) -
 
 def sale_amount_check(landed_sales: DataFrame) -> DataFrame:
     """Sale lines that break an amount identity: final, tax or discount bounds."""
-    s = landed_sales.dropDuplicates(LINE_KEY).select(
+    s = distinct_lines(landed_sales).select(
         "source_file", "line_no", "sale_id",
         parse_money("total_amount").alias("t"),
         F.coalesce(parse_money("discount"), F.lit(0).cast("decimal(18,2)")).alias("d"),
@@ -353,9 +353,10 @@ def header_variants(manifest: DataFrame) -> DataFrame:
 def order_status_transitions(landed_orders: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive landed versions of each order."""
     lines = (
-        landed_orders.select("order_id", F.upper(F.trim("order_status")).alias("s"), "load_date", *LINE_KEY)
-        .repartition("order_id")
-        .dropDuplicates(["order_id", *LINE_KEY])
+        distinct_lines(
+            landed_orders.select("order_id", F.upper(F.trim("order_status")).alias("s"), "load_date", *LINE_KEY),
+            by=["order_id"],
+        )
     )
     w = Window.partitionBy("order_id").orderBy("load_date", "source_file", "line_no")
     pairs = lines.select(F.lag("s").over(w).alias("from_status"), F.col("s").alias("to_status"),

@@ -81,13 +81,23 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(landed_path(folder, "drop_files"))
 
 
-def distinct_lines(landed: DataFrame, *leading: str) -> DataFrame:
+def distinct_lines(landed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per landed line: drops the copies of files that landed twice.
 
-    ``leading`` names entity columns that copies share; putting them first in
-    the key lets a following aggregation on them reuse the same shuffle.
+    Copies of a line are equal in every column, so a plain ``distinct`` keeps
+    one of each. It is a hash aggregation keyed on the row, with no per-column
+    buffers (``dropDuplicates`` on a key keeps ``first`` of every other column,
+    which forces a sort-based aggregation for text). ``landed`` must still hold
+    ``source_file`` and ``line_no``. With ``by``, rows are hash-partitioned on
+    those columns first (copies share them), so a following aggregation or
+    join on them reuses this shuffle.
     """
-    return landed.dropDuplicates([*leading, *LINE_KEY])
+    missing = [c for c in LINE_KEY if c not in landed.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
+    if by:
+        landed = landed.repartition(*by)
+    return landed.distinct()
 
 
 def with_data_columns(landed: DataFrame, table: str) -> DataFrame:
