@@ -104,14 +104,19 @@ def rolling_7day_revenue(daily: DataFrame) -> DataFrame:
 
 # -- customers ----------------------------------------------------------------
 
-def customer_spend(curated: DataFrame) -> DataFrame:
-    """Per customer number over net sales with a sale date: recency inputs and spend."""
+def customer_spend(curated: DataFrame, materialize: bool = False) -> DataFrame:
+    """Per customer number over net sales with a sale date: recency inputs and spend.
+
+    ``materialize`` checkpoints the result (one row per customer) into the
+    cluster's checkpoint folder, for callers that scan it several times.
+    """
     rows = net_sales(curated).filter(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
-    return rows.groupBy("customer_id").agg(
+    spend = rows.groupBy("customer_id").agg(
         F.max("sale_date").alias("last_sale_date"),
         F.count_distinct("order_id").alias("frequency"),
         _zero_sum("final_amount").alias("monetary"),
     )
+    return spend.checkpoint() if materialize else spend
 
 
 def _score(below: str, n: F.Column) -> F.Column:
@@ -124,7 +129,7 @@ def customer_rfm_segments(curated: DataFrame) -> DataFrame:
     Scores come from exact counts of customers with a worse value, computed
     by :func:`count_below` without ranking all customers in one task.
     """
-    spend = customer_spend(curated)
+    spend = customer_spend(curated, materialize=True)
     as_of = spend.select(F.date_add(F.max("last_sale_date"), 1)).scalar()
     n = spend.select(F.count("*")).scalar()
     base = spend.select(
@@ -144,7 +149,7 @@ def customer_rfm_segments(curated: DataFrame) -> DataFrame:
 
 def customer_revenue_concentration(curated: DataFrame) -> DataFrame:
     """Customers in tenths by spend (rank 1 = highest), with each tenth's revenue share."""
-    spend = customer_spend(curated).select("customer_id", "monetary")
+    spend = customer_spend(curated, materialize=True).select("customer_id", "monetary")
     n = spend.select(F.count("*")).scalar()
     total = spend.select(F.sum("monetary")).scalar()
     ranked = row_positions(spend, [F.col("monetary").desc(), F.col("customer_id").asc()], "r")

@@ -49,9 +49,7 @@ def bronze_snapshot(store: TableStore, landed: DataFrame, table: str, load_date:
     if table == "orders" and manifest is not None and not date_has_coupon(manifest, load_date):
         cols.remove("coupon_code")
     rows = snapshot_rows(landed, table, load_date, cols)
-    if rows.isEmpty():
-        raise FileNotFoundError(f"no landed {table} files for load date {load_date}")
-    return store.replace(rows, "bronze", table, run_id=run_id)
+    return store.replace(rows, "bronze", table, run_id=run_id, require_rows=True)
 
 
 def bronze_refresh(store: TableStore, landed: dict[str, DataFrame], load_date: str,
@@ -102,14 +100,13 @@ def bronze_backfill(store: TableStore, landed: DataFrame, table: str,
     done = loaded_files(store, table)
     new = landed if done is None else landed.join(done, "source_file", "left_anti")
     if dates_per_batch is None:
-        rows = history_rows(new, table)
-        return 0 if rows.isEmpty() else store.append(rows, "bronze", name, run_id)
+        return store.append(history_rows(new, table), "bronze", name, run_id, skip_empty=True)
     dates = sorted(r.load_date for r in new.select("load_date").distinct().collect())
     added = 0
     for i in range(0, len(dates), dates_per_batch):
         chunk = dates[i:i + dates_per_batch]
         rows = history_rows(new.filter(F.col("load_date").isin(chunk)), table)
-        added += store.append(rows, "bronze", name, run_id, note=chunk[-1])
+        added += store.append(rows, "bronze", name, run_id, note=chunk[-1], skip_empty=True)
     return added
 
 

@@ -86,14 +86,14 @@ def customer_segments(curated: DataFrame, k: int = 4, seed: int = 42) -> DataFra
     ``segment`` numbers clusters 1..k by mean spend, highest first, so labels
     are stable across refits.
     """
-    spend = customer_spend(curated)
+    spend = customer_spend(curated, materialize=True)
     as_of = spend.select(F.date_add(F.max("last_sale_date"), 1)).scalar()
     base = spend.select(
         "customer_id",
         F.datediff(as_of, "last_sale_date").cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     feats = base.select(
         "*",
         F.log1p("recency_days").alias("f_r"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -61,6 +61,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit log rows read once per store and kept up to date by this
+        # store's own commits; one store is the single writer of its tables.
+        self._log: list | None = None
 
     @property
     def log_path(self) -> str:
@@ -74,18 +77,26 @@ class TableStore:
         return f"{self.root}/{layer}"
 
     # -- commit log ---------------------------------------------------------
+    def _load_log(self) -> list:
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._log = sorted(rows, key=lambda r: (r.committed_at, r.version))
+        return self._log
+
+    def refresh(self) -> None:
+        """Forgets the cached commit log, e.g. after another process committed."""
+        self._log = None
+
     def commits(self, layer: str | None = None, table: str | None = None) -> list:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        if layer is not None:
-            log = log.filter(F.col("layer") == layer)
-        if table is not None:
-            log = log.filter(F.col("table_name") == table)
-        return sorted(log.collect(), key=lambda r: (r.committed_at, r.version))
+        return [
+            c for c in self._load_log()
+            if (layer is None or c.layer == layer) and (table is None or c.table_name == table)
+        ]
 
     def commit(self, layer: str, table: str, kind: str, version: str,
                row_count: int, run_id: str | None = None, note: str | None = None) -> None:
@@ -93,6 +104,7 @@ class TableStore:
                _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
         (self.spark.createDataFrame([row], LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
+        self._load_log().append(Row(**dict(zip(LOG_SCHEMA.names, row))))
 
     def exists(self, layer: str, table: str) -> bool:
         return bool(self.commits(layer, table))
@@ -100,8 +112,13 @@ class TableStore:
     # -- replaced tables ----------------------------------------------------
     def replace(self, df: DataFrame, layer: str, table: str,
                 run_id: str | None = None, note: str | None = None,
-                partition_by: list[str] | None = None) -> int:
-        """Writes ``df`` as the new version of ``layer.table``; returns its rows."""
+                partition_by: list[str] | None = None, require_rows: bool = False) -> int:
+        """Writes ``df`` as the new version of ``layer.table``; returns its rows.
+
+        With ``require_rows``, an empty result raises before the commit, so
+        the table keeps its previous version. Rows are counted from the
+        written files' metadata, not by recomputing ``df``.
+        """
         version = new_version()
         path = f"{self.table_path(layer, table)}/v={version}"
         writer = df.write.mode("errorifexists")
@@ -109,6 +126,8 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
+        if require_rows and rows == 0:
+            raise FileNotFoundError(f"no rows for {layer}.{table}; the stored table is unchanged")
         self.commit(layer, table, "replace", version, rows, run_id, note)
         return rows
 
@@ -129,13 +148,17 @@ class TableStore:
 
     # -- append tables ------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str,
-               run_id: str | None = None, note: str | None = None) -> int:
-        """Adds ``df`` as one committed batch of an append-only table."""
+               run_id: str | None = None, note: str | None = None, skip_empty: bool = False) -> int:
+        """Adds ``df`` as one committed batch of an append-only table.
+
+        With ``skip_empty``, a batch without rows is not committed.
+        """
         batch = new_version()
         path = f"{self.table_path(layer, table)}/batch={batch}"
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self.commit(layer, table, "append", batch, rows, run_id, note)
+        if rows or not skip_empty:
+            self.commit(layer, table, "append", batch, rows, run_id, note)
         return rows
 
     def notes(self, layer: str, table: str) -> list[str]:
