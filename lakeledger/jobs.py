@@ -491,3 +491,13 @@ def seed_landing(spark: SparkSession, folder: str) -> DataFrame:
     day = read_landed(spark, folder, "orders").agg({"load_date": "max"}).first()[0]
     root = f"{run_store(spark, 'seed').root}/landing"
     return synth.seed_landing(spark, root, day, (n_c, n_o, n_s), seed=42, year=year)
+
+
+def silver_typing_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed values that become NULL when typed for silver, with file and line."""
+    b = bronze_history(spark, folder)
+    out = None
+    for t in TABLES:
+        f = silver.typing_failures(b[t], t)
+        out = f if out is None else out.unionByName(f)
+    return out

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions.parsing import parse_date, parse_int, parse_money
+from lakeledger.plans.sql_rules import parse_date as sql_date
+from lakeledger.plans.sql_rules import parse_int as sql_int
+from lakeledger.plans.sql_rules import parse_money as sql_money
 from lakeledger.plans.sql_rules import with_silver
 from lakeledger.sources.store import TableStore
 
@@ -139,3 +142,19 @@ def silver_refresh(store: TableStore, bronze: dict[str, DataFrame],
 SILVER_CUSTOMERS_SQL = with_silver("SELECT * FROM silver_customers")
 SILVER_ORDERS_SQL = with_silver("SELECT * FROM silver_orders")
 SILVER_SALES_SQL = with_silver("SELECT * FROM silver_sales")
+
+
+def _failure_branch(table: str, column: str, rule) -> str:
+    return (f"SELECT '{table}' AS table_name, source_file, line_no, '{column}' AS column_name, "
+            f"{column} AS raw_value FROM (SELECT DISTINCT ON (source_file, line_no) * FROM landed_{table}) "
+            f"WHERE {column} IS NOT NULL AND {rule(column)} IS NULL")
+
+
+# Reference SQL: the values that fail typing on entering silver, by file and line.
+SILVER_TYPING_FAILURES_SQL = "\nUNION ALL\n".join(
+    _failure_branch(t, c, {"signup_date": sql_date, "order_date": sql_date, "sale_date": sql_date,
+                           "quantity": sql_int}.get(c, sql_money))
+    for t, cols in (("customers", ["signup_date"]), ("orders", ["quantity", "price", "order_date"]),
+                    ("sales", ["sale_date", "total_amount", "discount", "tax", "final_amount"]))
+    for c in cols
+)
