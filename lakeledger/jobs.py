@@ -342,15 +342,15 @@ def lakehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_orders_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges all landed order dates into a stored current-orders table, 60 dates per merge."""
+    """Merges all landed order dates into a stored current-orders table, 120 dates per merge."""
     store = run_store(spark, "orders-merge")
-    return incremental.merge_orders(store, read_landed(spark, folder, "orders"), dates_per_merge=60)
+    return incremental.merge_orders(store, read_landed(spark, folder, "orders"), dates_per_merge=120)
 
 
 def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all landed dates to a stored daily summary, 100 load dates per step."""
+    """Applies all landed dates to a stored daily summary, 200 load dates per step."""
     store = run_store(spark, "daily-incremental")
-    return incremental.apply_daily_summary(store, landed(spark, folder), dates_per_step=100)
+    return incremental.apply_daily_summary(store, landed(spark, folder), dates_per_step=200)
 
 
 def curated_sales_export(spark: SparkSession, folder: str) -> DataFrame:

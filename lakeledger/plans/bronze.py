@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.sources.landed import DATA_COLUMNS, TABLES, distinct_lines, with_data_columns
+from lakeledger.sources.landed import DATA_COLUMNS, JOIN_KEYS, TABLES, distinct_lines, with_data_columns
 from lakeledger.sources.store import TableStore
 
 
@@ -77,7 +77,7 @@ def history_rows(landed: DataFrame, table: str, by: list[str] | None = None) ->
     cols = with_data_columns(landed, table).select(
         *DATA_COLUMNS[table], "load_date", "source_file", F.col("line_no").cast("int")
     )
-    return distinct_lines(cols, by)
+    return distinct_lines(cols, by, prunable=True, keys=JOIN_KEYS[table])
 
 
 def loaded_files(store: TableStore, table: str) -> DataFrame | None:

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from lakeledger.functions.parsing import (
     DATE_PATTERN,
-    INT_PATTERN,
-    MONEY_PATTERN,
     STATUS_RANKS,
     name_key,
     parse_date,
@@ -32,7 +30,6 @@ from lakeledger.sources.landed import (
     LINE_KEY,
     distinct_lines,
     expected_header_column,
-    with_data_columns,
 )
 
 QUARANTINE_TAIL = ["raw_value", "reason"]
@@ -202,7 +199,7 @@ def late_arrival_profile(landed: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in landed.items():
         d = parse_date(F.col(BUSINESS_DATE[table]))
-        lines = distinct_lines(df).select(
+        lines = distinct_lines(df.select(BUSINESS_DATE[table], "load_date", *LINE_KEY)).select(
             F.datediff(F.to_date("load_date"), d).cast("int").alias("lateness_days")
         ).filter(F.col("lateness_days").isNotNull())
         parts.append(lines.groupBy("lateness_days").agg(F.count("*").alias("rows"))
@@ -268,7 +265,8 @@ def shared_customer_ids(landed_customers: DataFrame, landed_orders: DataFrame) -
 
 def sale_amount_check(landed_sales: DataFrame) -> DataFrame:
     """Sale lines that break an amount identity: final, tax or discount bounds."""
-    s = distinct_lines(landed_sales).select(
+    raw = ["sale_id", "total_amount", "discount", "tax", "final_amount"]
+    s = distinct_lines(landed_sales.select(*raw, *LINE_KEY)).select(
         "source_file", "line_no", "sale_id",
         parse_money("total_amount").alias("t"),
         F.coalesce(parse_money("discount"), F.lit(0).cast("decimal(18,2)")).alias("d"),

@@ -49,6 +49,8 @@ COUPON_FROM = "2026-07-01"
 
 # Column that names each table's row entity.
 ENTITY_KEY = {"customers": "customer_id", "orders": "order_id", "sales": "sale_id"}
+# Key columns of each table that joins and filters use.
+JOIN_KEYS = {"customers": ["customer_id"], "orders": ["order_id", "customer_id"], "sales": ["sale_id", "order_id"]}
 # Business date of each table's rows.
 BUSINESS_DATE = {"customers": "signup_date", "orders": "order_date", "sales": "sale_date"}
 
@@ -81,22 +83,35 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(landed_path(folder, "drop_files"))
 
 
-def distinct_lines(landed: DataFrame, by: list[str] | None = None) -> DataFrame:
+def distinct_lines(landed: DataFrame, by: list[str] | None = None, prunable: bool = False,
+                   keys: list[str] | None = None) -> DataFrame:
     """One row per landed line: drops the copies of files that landed twice.
 
-    Copies of a line are equal in every column, so a plain ``distinct`` keeps
-    one of each. It is a hash aggregation keyed on the row, with no per-column
-    buffers (``dropDuplicates`` on a key keeps ``first`` of every other column,
-    which forces a sort-based aggregation for text). ``landed`` must still hold
-    ``source_file`` and ``line_no``. With ``by``, rows are hash-partitioned on
-    those columns first (copies share them), so a following aggregation or
-    join on them reuses this shuffle.
+    Copies of a line are equal in every column. Two ways to keep one of each:
+
+    * default: a plain ``distinct`` over the columns present, a hash
+      aggregation keyed on the row. Use it after projecting to the columns
+      that are needed, since nothing above a distinct can prune columns.
+    * ``prunable``: ``dropDuplicates`` on (``source_file``, ``line_no``),
+      which keeps ``first`` of every other column. Columns that later steps
+      never use are pruned all the way to the scan, at the price of a
+      sort-based aggregation for text. Use it for shared inputs such as the
+      bronze history, whose consumers each need different columns. ``keys``
+      adds columns that copies share to the grouping, so filters and joins
+      on them are pushed below the deduplication.
+
+    ``landed`` must hold ``source_file`` and ``line_no``. With ``by``, rows are
+    hash-partitioned on those columns first (copies share them), so a
+    following aggregation or join on them reuses this shuffle.
     """
     missing = [c for c in LINE_KEY if c not in landed.columns]
     if missing:
         raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
     if by:
         landed = landed.repartition(*by)
+    if prunable:
+        group = list(dict.fromkeys([*(by or []), *(keys or []), *LINE_KEY]))
+        return landed.dropDuplicates(group)
     return landed.distinct()
 
 

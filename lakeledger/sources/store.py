@@ -17,7 +17,6 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
     StringType,
