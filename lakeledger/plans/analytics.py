@@ -409,12 +409,14 @@ def customer_changes_daily(history: DataFrame) -> DataFrame:
 def sampled_product_revenue(curated: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
     """Net revenue per product estimated from a reproducible Bernoulli sample.
 
-    A row is kept when a hash of (seed, sale id) falls below ``fraction``, so
-    the sample does not depend on partitioning and each row is an independent
-    draw. The estimate scales the sample's sum by 1 / fraction.
+    The population is the net sales counted in daily net revenue (those with
+    a sale date). A row is kept when a hash of (seed, sale id) falls below
+    ``fraction``, so the sample does not depend on partitioning and each row
+    is an independent draw. The estimate scales the sample's sum by
+    1 / fraction.
     """
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("sale_id"))) % 1_000_000) / 1_000_000.0
-    s = net_sales(curated).filter(u < fraction)
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("sale_id")), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    s = net_sales(curated).filter(F.col("sale_date").isNotNull() & (u < fraction))
     return s.groupBy("product").agg(
         F.count("*").alias("sampled_rows"),
         (F.coalesce(F.sum("final_amount"), F.lit(0)).cast("double") / fraction).alias("est_revenue"),
@@ -626,3 +628,20 @@ SELECT CAST(row_number() OVER (ORDER BY net_revenue DESC, customer_id) AS INTEGE
        customer_id, net_revenue, orders, clv
 FROM ({CUSTOMER_LTV_CURRENT_SELECT}) ORDER BY net_revenue DESC, customer_id LIMIT 20
 """)
+
+CUSTOMER_CHANGES_DAILY_SQL = with_current("""
+, h AS (
+  SELECT customer_id, name_key, CAST(load_date AS DATE) AS valid_from,
+         row_number() OVER (PARTITION BY customer_id, name_key ORDER BY load_date, source_file, line_no) = 1
+           AS first_version
+  FROM (
+    SELECT *, row_number() OVER w = 1
+              OR NOT (email IS NOT DISTINCT FROM lag(email) OVER w
+                      AND country IS NOT DISTINCT FROM lag(country) OVER w
+                      AND signup_date IS NOT DISTINCT FROM lag(signup_date) OVER w) AS starts
+    FROM ck2 WINDOW w AS (PARTITION BY customer_id, name_key ORDER BY load_date, source_file, line_no))
+  WHERE starts)
+SELECT valid_from AS load_date, count(*) FILTER (WHERE first_version) AS new_customers,
+       count(*) FILTER (WHERE NOT first_version) AS changed_customers
+FROM h GROUP BY valid_from
+""")
