@@ -106,7 +106,9 @@ def sales_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    return current.customer_history(read_landed(spark, folder, "customers"))
+    """Type-2 customer history kept in a stored table, merged 120 load dates at a time."""
+    store = run_store(spark, "customer-history")
+    return incremental.merge_customer_history(store, read_landed(spark, folder, "customers"), dates_per_merge=120)
 
 
 def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +204,7 @@ def top_customers_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_changes_daily(customer_history(spark, folder))
+    return analytics.customer_changes_daily(current.customer_history(read_landed(spark, folder, "customers")))
 
 
 def sampled_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
