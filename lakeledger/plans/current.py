@@ -200,30 +200,61 @@ HISTORY_COLUMNS = [
 ]
 
 
+def _same(a: list[F.Column], b: list[F.Column]) -> F.Column:
+    out = F.lit(True)
+    for x, y in zip(a, b):
+        out = out & x.eqNullSafe(y)
+    return out
+
+
 def customer_history(landed_customers: DataFrame) -> DataFrame:
     """Type-2 history of each person's email, country and signup date.
 
     Lines of a key are ordered by load date, file and line; a new version
     starts where the attributes differ from the previous line (NULL equals
     NULL). ``valid_to`` is the next version's start.
+
+    The ordering is split by day so that a person with a very large number
+    of lines is not one task: windows over (key, load date) find the
+    changes inside each day, and a window over each key's days (one row per
+    day) compares each day's first line with the previous day's last line
+    and finds where the next version starts.
     """
-    lines = keyed_customer_lines(landed_customers)
     key = ["customer_id", "name_key"]
-    w = Window.partitionBy(*key).orderBy("load_date", "source_file", "line_no")
-    prev = [F.lag(c).over(w) for c in ("email", "country", "signup_date")]
-    first = F.row_number().over(w) == 1
-    same = (
-        F.col("email").eqNullSafe(prev[0])
-        & F.col("country").eqNullSafe(prev[1])
-        & F.col("signup_date").eqNullSafe(prev[2])
+    attrs = ["email", "country", "signup_date"]
+    lines = keyed_customer_lines(landed_customers)
+    day = Window.partitionBy(*key, "load_date").orderBy("source_file", "line_no")
+    after = day.rowsBetween(1, Window.unboundedFollowing)
+    inner = lines.select(
+        *key, *attrs, "load_date", "source_file", "line_no",
+        (F.row_number().over(day) == 1).alias("_first"),
+        ((F.row_number().over(day) > 1) & ~_same([F.col(a) for a in attrs],
+                                                  [F.lag(a).over(day) for a in attrs])).alias("_inner_start"),
+    )
+    order = F.struct("source_file", "line_no")
+    days = inner.groupBy(*key, "load_date").agg(
+        F.min_by(F.struct(*attrs), order).alias("_head"),
+        F.max_by(F.struct(*attrs), order).alias("_tail"),
+        F.max(F.col("_inner_start").cast("int")).alias("_has_inner"),
+    )
+    per_key = Window.partitionBy(*key).orderBy("load_date")
+    prev_tail = F.lag("_tail").over(per_key)
+    days = days.withColumn(
+        "_head_start",
+        prev_tail.isNull() | ~_same([F.col(f"_head.{a}") for a in attrs], [prev_tail[a] for a in attrs]),
+    ).withColumn("_has_start", F.col("_head_start") | (F.col("_has_inner") == 1))
+    later = per_key.rowsBetween(1, Window.unboundedFollowing)
+    days = days.withColumn(
+        "_next_day", F.first(F.when(F.col("_has_start"), F.col("load_date")), ignorenulls=True).over(later)
+    ).select(*key, "load_date", "_head_start", "_next_day")
+    starts = inner.join(days, [*key, "load_date"]).filter(
+        (F.col("_first") & F.col("_head_start")) | F.col("_inner_start")
     )
-    starts = lines.withColumn("_start", first | ~same).filter("_start")
-    v = Window.partitionBy(*key).orderBy("load_date", "source_file", "line_no")
+    more_today = F.max(F.lit(1)).over(after).isNotNull()
+    valid_to = F.when(more_today, F.to_date("load_date")).otherwise(F.to_date("_next_day"))
     return starts.select(
-        *key, "email", "country", "signup_date",
-        F.to_date("load_date").alias("valid_from"),
-        F.lead(F.to_date("load_date")).over(v).alias("valid_to"),
-        F.lead("line_no").over(v).isNull().alias("is_current"),
+        *key, *attrs, F.to_date("load_date").alias("valid_from"), valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 
