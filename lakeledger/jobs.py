@@ -35,6 +35,7 @@ from lakeledger.sources.store import TableStore, checkpoint_root
 
 
 def landed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three landed tables of ``folder`` by table name."""
     return {t: read_landed(spark, folder, t) for t in TABLES}
 
 
@@ -56,6 +57,7 @@ def bronze_history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def silver_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Silver customers, orders and sales over every landed line of ``folder``."""
     b = bronze_history(spark, folder)
     customers = silver.silver_customers(b["customers"])
     orders = silver.silver_orders(b["orders"], customers)
@@ -64,44 +66,54 @@ def silver_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows with a number, names upper-cased, signup dates typed."""
     return silver_tables(spark, folder)["customers"]
 
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed orders joined to every customer row with the same number."""
     return silver_tables(spark, folder)["orders"]
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales joined to every silver order row with the same order id."""
     return silver_tables(spark, folder)["sales"]
 
 
 def customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders, dates, products and CLV per customer number and name."""
     return gold.customer_ltv(silver_sales(spark, folder))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, rows, mean price, discounts and popularity rank per product text."""
     return gold.product_performance(silver_sales(spark, folder))
 
 
 def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, rows, customers, mean price and discounts per order date, newest first."""
     return gold.daily_sales_summary(silver_sales(spark, folder))
 
 
 def high_value_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 customers with the highest revenue."""
     return gold.high_value_customers(customer_ltv(spark, folder))
 
 
 # -- current tables ----------------------------------------------------------
 
 def orders_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order from its most advanced landed version."""
     return current.orders_current(read_landed(spark, folder, "orders"))
 
 
 def customers_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer number and name key from the latest landed line."""
     return current.customers_current(read_landed(spark, folder, "customers"))
 
 
 def sales_current(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per sale id from its first landed line."""
     return current.sales_current(read_landed(spark, folder, "sales"))
 
 
@@ -112,6 +124,7 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales with their current order and, when unambiguous, the customer's country."""
     return current.curated_sales(
         sales_current(spark, folder), orders_current(spark, folder), customers_current(spark, folder)
     )
@@ -120,162 +133,201 @@ def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
 # -- analytics ---------------------------------------------------------------
 
 def net_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue, sales, discounts and cancelled sales per sale date."""
     return analytics.net_revenue_daily(curated_sales(spark, folder))
 
 
 def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue, sales and customers per customer country and sale month."""
     return analytics.revenue_by_country_month(curated_sales(spark, folder))
 
 
 def product_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue, units and sales per product and sale date."""
     return analytics.product_daily_revenue(curated_sales(spark, folder))
 
 
 def rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net revenue with trailing seven-day sum and mean over every calendar day."""
     return analytics.rolling_7day_revenue(net_revenue_daily(spark, folder))
 
 
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and spend scores 1 to 5 per customer number."""
     return analytics.customer_rfm_segments(curated_sales(spark, folder))
 
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of net revenue held by each tenth of customers ranked by spend."""
     return analytics.customer_revenue_concentration(curated_sales(spark, folder))
 
 
 def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current order's place in its customer's history and days since the previous."""
     return analytics.customer_order_gaps(orders_current(spark, folder))
 
 
 def cumulative_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Running net spend per customer number, sale by sale."""
     return analytics.cumulative_customer_spend(curated_sales(spark, folder))
 
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The three products with the highest net revenue in each country."""
     return analytics.top_products_per_country(curated_sales(spark, folder))
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers per first-order month and months since."""
     return analytics.monthly_cohort_retention(orders_current(spark, folder))
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers with two or more orders per first-order month."""
     return analytics.repeat_purchase_rate(orders_current(spark, folder))
 
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders per status and order month."""
     return analytics.order_status_funnel(orders_current(spark, folder))
 
 
 def cancellation_rate_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of current orders cancelled per product and order month."""
     return analytics.cancellation_rate_by_product_month(orders_current(spark, folder))
 
 
 def price_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank price quantiles per product."""
     return analytics.price_quantiles_by_product(orders_current(spark, folder))
 
 
 def coupon_usage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, cancellations, mean price and dates per coupon code."""
     return analytics.coupon_usage_summary(orders_current(spark, folder))
 
 
 def orders_before_signup(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders dated before their customer's signup date."""
     return analytics.orders_before_signup(orders_current(spark, folder), customers_current(spark, folder))
 
 
 def discount_rate_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales by whole percentage of discount in total."""
     return analytics.discount_rate_histogram(sales_current(spark, folder))
 
 
 def multi_sale_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that two or more current sales refer to."""
     return analytics.multi_sale_orders(sales_current(spark, folder))
 
 
 def sales_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales whose total differs from quantity times price of their order."""
     return analytics.sales_order_reconciliation(sales_current(spark, folder), orders_current(spark, folder))
 
 
 def customer_ltv_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue, orders, dates, products and CLV per customer number on current data."""
     return analytics.customer_ltv_current(curated_sales(spark, folder))
 
 
 def top_customers_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 customer numbers with the highest net revenue on current data."""
     return analytics.top_customers_current(customer_ltv_current(spark, folder))
 
 
 def customer_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """New and changed customers per load date, from the type-2 history."""
     return analytics.customer_changes_daily(current.customer_history(read_landed(spark, folder, "customers")))
 
 
 def sampled_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per product estimated from a reproducible 1% sample."""
     return analytics.sampled_product_revenue(curated_sales(spark, folder))
 
 
 # -- quality -------------------------------------------------------------------
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order values that are missing, unparseable, out of range or unknown, by line."""
     return quality.quarantine_orders(read_landed(spark, folder, "orders"))
 
 
 def quarantine_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale values that are missing, unparseable or negative, by line."""
     return quality.quarantine_sales(read_landed(spark, folder, "sales"))
 
 
 def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer values that are missing, malformed or padded, by line."""
     return quality.quarantine_customers(read_landed(spark, folder, "customers"))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, blanks, distinct values and longest value per landed column."""
     return quality.null_profile(landed(spark, folder))
 
 
 def repeat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows, distinct lines and distinct contents per table."""
     return quality.repeat_profile(landed(spark, folder))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per table and days between business date and load date."""
     return quality.late_arrival_profile(landed(spark, folder))
 
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose order id names no landed order."""
     return quality.orphan_sales(read_landed(spark, folder, "sales"), read_landed(spark, folder, "orders"))
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose customer number no landed customer row has."""
     return quality.orphan_orders(read_landed(spark, folder, "orders"), read_landed(spark, folder, "customers"))
 
 
 def orders_without_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed orders no sale refers to, with their most advanced status."""
     return quality.orders_without_sale(read_landed(spark, folder, "orders"), read_landed(spark, folder, "sales"))
 
 
 def shared_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer numbers held by two or more person names."""
     return quality.shared_customer_ids(
         read_landed(spark, folder, "customers"), read_landed(spark, folder, "orders")
     )
 
 
 def sale_amount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines that break the final, tax or discount identities."""
     return quality.sale_amount_check(read_landed(spark, folder, "sales"))
 
 
 def drop_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables, files and last arrival per load date."""
     return quality.drop_completeness(read_manifest(spark, folder))
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Header check, landed versus declared lines and landing number per manifest row."""
     return quality.landing_file_audit(read_manifest(spark, folder), landed(spark, folder))
 
 
 def header_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct header per table with counts, dates and expectation flags."""
     return quality.header_variants(read_manifest(spark, folder))
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes between consecutive landed versions of orders."""
     return quality.order_status_transitions(read_landed(spark, folder, "orders"))
 
 
 def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders known by the next day's drop versus in the end, per order date."""
     return quality.late_data_restatement(read_landed(spark, folder, "orders"))
 
 
@@ -420,14 +472,17 @@ def landing_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
 # -- approximate statistics --------------------------------------------------------
 
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customer numbers per order date."""
     return approx.approx_daily_distinct_customers(read_landed(spark, folder, "orders"))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price quartiles and 90th percentile per product."""
     return approx.approx_price_quantiles(read_landed(spark, folder, "orders"))
 
 
 def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer numbers holding at least 1% of landed order rows."""
     return approx.approx_heavy_customers(read_landed(spark, folder, "orders"))
 
 
@@ -441,20 +496,24 @@ def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation probability of every eligible current order."""
     orders = orders_current(spark, folder)
     return models.score_cancellations(orders, models.fit_cancellation_model(orders))
 
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means segment of each customer on recency, frequency and spend."""
     return models.customer_segments(curated_sales(spark, folder))
 
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net revenue forecast for four weeks after the last sale date."""
     daily = rolling_7day_revenue(spark, folder).select("day", "net_revenue")
     return models.forecast_daily_revenue(daily)
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed customer lines grouped into persons by shared emails and keys."""
     return current.customer_identity_clusters(read_landed(spark, folder, "customers"))
 
 
