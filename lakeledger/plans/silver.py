@@ -108,33 +108,30 @@ def silver_refresh(store: TableStore, bronze: dict[str, DataFrame],
                    run_id: str | None = None) -> list[tuple]:
     """Rebuilds the three silver tables and the typing-failure side table.
 
-    Each write is a new committed version, so a failed run leaves every
-    previous silver table readable. Orders are built from the customers table
-    just written and sales from the orders just written, so each parent is
-    computed once. Returns ``(table_name, row_count, bad_values)``.
+    All four are written as staged versions and committed together, so
+    readers see either the previous silver layer or the new one, and a
+    failed run leaves every previous table readable. Orders are built from
+    the customers just written and sales from the orders just written, so
+    each parent is computed once. Returns ``(table_name, row_count, bad_values)``.
     """
     store.ensure_namespace("silver")
     failures = None
     for t in ("customers", "orders", "sales"):
         f = typing_failures(bronze[t], t)
         failures = f if failures is None else failures.unionByName(f)
-    store.replace(failures, "silver", "typing_failures", run_id)
+    staged_failures = store.stage(failures, "silver", "typing_failures")
     bad = {
         r.table_name: r.n
-        for r in store.read("silver", "typing_failures").groupBy("table_name")
-        .agg(F.count("*").alias("n")).collect()
+        for r in store.read_staged(staged_failures).groupBy("table_name").agg(F.count("*").alias("n")).collect()
     }
-    n_customers = store.replace(silver_customers(bronze["customers"]), "silver", "customers", run_id)
-    n_orders = store.replace(
-        silver_orders(bronze["orders"], store.read("silver", "customers")), "silver", "orders", run_id
-    )
-    n_sales = store.replace(
-        silver_sales(bronze["sales"], store.read("silver", "orders")), "silver", "sales", run_id
-    )
+    customers = store.stage(silver_customers(bronze["customers"]), "silver", "customers")
+    orders = store.stage(silver_orders(bronze["orders"], store.read_staged(customers)), "silver", "orders")
+    sales = store.stage(silver_sales(bronze["sales"], store.read_staged(orders)), "silver", "sales")
+    store.commit_staged([staged_failures, customers, orders, sales], run_id)
     return [
-        ("customers", n_customers, bad.get("customers", 0)),
-        ("orders", n_orders, bad.get("orders", 0)),
-        ("sales", n_sales, bad.get("sales", 0)),
+        ("customers", customers.rows, bad.get("customers", 0)),
+        ("orders", orders.rows, bad.get("orders", 0)),
+        ("sales", sales.rows, bad.get("sales", 0)),
     ]
 
 

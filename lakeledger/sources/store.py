@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import (
@@ -39,6 +40,17 @@ LOG_SCHEMA = StructType(
 )
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A written but not yet committed version of a table."""
+
+    layer: str
+    table: str
+    version: str
+    path: str
+    rows: int
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -99,36 +111,55 @@ class TableStore:
 
     def commit(self, layer: str, table: str, kind: str, version: str,
                row_count: int, run_id: str | None = None, note: str | None = None) -> None:
-        row = (layer, table, kind, version, int(row_count), run_id, note,
-               _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([row], LOG_SCHEMA)
+        self._append_log([(layer, table, kind, version, int(row_count), run_id, note)])
+
+    def _append_log(self, entries: list[tuple]) -> None:
+        """Appends log rows in one file: they become visible together or not at all."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        rows = [(*e, now) for e in entries]
+        (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
-        self._load_log().append(Row(**dict(zip(LOG_SCHEMA.names, row))))
+        self._load_log().extend(Row(**dict(zip(LOG_SCHEMA.names, r))) for r in rows)
 
     def exists(self, layer: str, table: str) -> bool:
         return bool(self.commits(layer, table))
 
     # -- replaced tables ----------------------------------------------------
+    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+        """Writes ``df`` to a new folder and returns its rows, counted from the written files."""
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return self.spark.read.parquet(path).count()
+
+    def stage(self, df: DataFrame, layer: str, table: str,
+              partition_by: list[str] | None = None) -> Staged:
+        """Writes a new version of ``layer.table`` without making it current."""
+        version = new_version()
+        path = f"{self.table_path(layer, table)}/v={version}"
+        return Staged(layer, table, version, path, self._write(df, path, partition_by))
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self.spark.read.parquet(staged.path)
+
+    def commit_staged(self, staged: list[Staged], run_id: str | None = None, note: str | None = None) -> None:
+        """Makes several staged versions current in one log append (all or none)."""
+        self._append_log([(s.layer, s.table, "replace", s.version, s.rows, run_id, note) for s in staged])
+
     def replace(self, df: DataFrame, layer: str, table: str,
                 run_id: str | None = None, note: str | None = None,
                 partition_by: list[str] | None = None, require_rows: bool = False) -> int:
         """Writes ``df`` as the new version of ``layer.table``; returns its rows.
 
         With ``require_rows``, an empty result raises before the commit, so
-        the table keeps its previous version. Rows are counted from the
-        written files' metadata, not by recomputing ``df``.
+        the table keeps its previous version.
         """
-        version = new_version()
-        path = f"{self.table_path(layer, table)}/v={version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        if require_rows and rows == 0:
+        staged = self.stage(df, layer, table, partition_by)
+        if require_rows and staged.rows == 0:
             raise FileNotFoundError(f"no rows for {layer}.{table}; the stored table is unchanged")
-        self.commit(layer, table, "replace", version, rows, run_id, note)
-        return rows
+        self.commit_staged([staged], run_id, note)
+        return staged.rows
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Current rows of ``layer.table``."""
@@ -154,8 +185,7 @@ class TableStore:
         """
         batch = new_version()
         path = f"{self.table_path(layer, table)}/batch={batch}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self._write(df, path)
         if rows or not skip_empty:
             self.commit(layer, table, "append", batch, rows, run_id, note)
         return rows
