@@ -632,27 +632,3 @@ SELECT table_name, header, count(*) AS files, min(load_date) AS first_load_date,
          ELSE false END) AS same_columns
 FROM h GROUP BY table_name, header
 """
-
-# Reference SQL: per-order-date counts under a seven-day lateness allowance, one batch per load date.
-STREAMING_DAILY_ORDERS_SQL = f"""
-WITH l AS (SELECT load_date, {sql_date('order_date')} AS order_date, {sql_money('price')} AS price
-           FROM (SELECT DISTINCT ON (source_file, line_no) * FROM landed_orders)),
-d AS (SELECT load_date, max(order_date) AS hi FROM l WHERE order_date IS NOT NULL GROUP BY load_date),
-w AS (SELECT load_date, max(hi) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                        - INTERVAL 7 DAY AS wm FROM d),
-f AS (SELECT l.order_date, l.price, coalesce(l.order_date < w.wm, false) AS late
-      FROM l JOIN w USING (load_date) WHERE l.order_date IS NOT NULL)
-SELECT order_date, count(*) FILTER (WHERE NOT late) AS rows,
-       CAST(sum(price) FILTER (WHERE NOT late) AS DECIMAL(28,2)) AS revenue,
-       count(*) FILTER (WHERE late) AS late_dropped
-FROM f GROUP BY order_date
-"""
-
-# Reference SQL: hourly arrivals per table, a landing being a repeat after its file's first landing.
-LANDING_ARRIVALS_HOURLY_SQL = """
-WITH m AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY landed_at, file_id) > 1 AS rep
-           FROM drop_files)
-SELECT CAST(time_bucket(INTERVAL 1 HOUR, landed_at) AS TIMESTAMP) AS window_start, table_name, count(*) AS files,
-       sum(declared_rows) AS declared_rows, sum(n_bytes) AS bytes, count(*) FILTER (WHERE rep) AS repeat_landings
-FROM m GROUP BY 1, 2
-"""
