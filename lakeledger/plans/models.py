@@ -40,7 +40,8 @@ def cancellation_training_rows(orders: DataFrame) -> DataFrame:
         (F.col("order_status") == "CANCELLED").cast("int").alias("label"),
         (F.col("price").cast("double") / 1000).alias("price_k"),
         F.col("quantity").cast("double").alias("quantity"),
-        *[(F.col("product") == p).cast("double").alias(f"is_{p.lower()}") for p in ("Phone", "Laptop", "Monitor", "Tablet")],
+        *[(F.col("product") == p).cast("double").alias(f"is_{p.lower()}")
+          for p in ("Phone", "Laptop", "Monitor", "Tablet")],
     )
 
 

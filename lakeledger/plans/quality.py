@@ -331,12 +331,14 @@ def header_variants(manifest: DataFrame) -> DataFrame:
     expected = expected_header_column(F.col("table_name"), F.col("load_date"))
     names = F.array_sort(F.array_distinct(F.split("header", ",")))
     orders_base = DATA_COLUMNS["orders"][:-1]
+    def name_set(cols: list[str]) -> F.Column:
+        return F.array_sort(F.array(*map(F.lit, cols)))
+
     same_set = (
-        F.when(F.col("table_name") == "customers", names == F.array_sort(F.array(*map(F.lit, DATA_COLUMNS["customers"]))))
-        .when(F.col("table_name") == "sales", names == F.array_sort(F.array(*map(F.lit, DATA_COLUMNS["sales"]))))
+        F.when(F.col("table_name") == "customers", names == name_set(DATA_COLUMNS["customers"]))
+        .when(F.col("table_name") == "sales", names == name_set(DATA_COLUMNS["sales"]))
         .when(F.col("table_name") == "orders",
-              (names == F.array_sort(F.array(*map(F.lit, orders_base))))
-              | (names == F.array_sort(F.array(*map(F.lit, DATA_COLUMNS["orders"])))))
+              (names == name_set(orders_base)) | (names == name_set(DATA_COLUMNS["orders"])))
         .otherwise(F.lit(False))
     )
     return manifest.groupBy("table_name", "header").agg(
