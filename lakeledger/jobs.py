@@ -562,3 +562,8 @@ def silver_typing_failures(spark: SparkSession, folder: str) -> DataFrame:
         f = silver.typing_failures(b[t], t)
         out = f if out is None else out.unionByName(f)
     return out
+
+
+def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    """First load date of each status per order, with days to ship and to deliver."""
+    return analytics.order_fulfilment_times(read_landed(spark, folder, "orders"))

@@ -423,6 +423,27 @@ def sampled_product_revenue(curated: DataFrame, seed: int = 42, fraction: float
     )
 
 
+def order_fulfilment_times(landed_orders: DataFrame) -> DataFrame:
+    """Per order: the first load date it was seen in each status, and days to ship and deliver.
+
+    Statuses are trimmed and upper-cased; load dates stand for when a status
+    became known. One aggregate per order id with map-side combining, so
+    repeated copies of a line need no separate deduplication.
+    """
+    s = F.upper(F.trim("order_status"))
+    day = F.to_date("load_date")
+    first = {k: F.min(F.when(s == k, day)).alias(f"{k.lower()}_date")
+             for k in ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED")}
+    per = landed_orders.groupBy("order_id").agg(*first.values()).filter(
+        F.coalesce(*[F.col(f"{k.lower()}_date") for k in first]).isNotNull()
+    )
+    return per.select(
+        "order_id", "placed_date", "shipped_date", "delivered_date", "cancelled_date",
+        F.datediff("shipped_date", "placed_date").cast("int").alias("days_to_ship"),
+        F.datediff("delivered_date", "placed_date").cast("int").alias("days_to_deliver"),
+    )
+
+
 # Reference SQL (DuckDB over the landed tables) for the analytics.
 NET_REVENUE_DAILY_SELECT = """
 SELECT sale_date,
@@ -645,3 +666,18 @@ SELECT valid_from AS load_date, count(*) FILTER (WHERE first_version) AS new_cus
        count(*) FILTER (WHERE NOT first_version) AS changed_customers
 FROM h GROUP BY valid_from
 """)
+
+ORDER_FULFILMENT_TIMES_SQL = """
+WITH per AS (
+  SELECT order_id,
+         min(CAST(load_date AS DATE)) FILTER (WHERE upper(trim(order_status, ' ')) = 'PLACED') AS placed_date,
+         min(CAST(load_date AS DATE)) FILTER (WHERE upper(trim(order_status, ' ')) = 'SHIPPED') AS shipped_date,
+         min(CAST(load_date AS DATE)) FILTER (WHERE upper(trim(order_status, ' ')) = 'DELIVERED') AS delivered_date,
+         min(CAST(load_date AS DATE)) FILTER (WHERE upper(trim(order_status, ' ')) = 'CANCELLED') AS cancelled_date
+  FROM landed_orders GROUP BY order_id)
+SELECT order_id, placed_date, shipped_date, delivered_date, cancelled_date,
+       CAST(date_diff('day', placed_date, shipped_date) AS INTEGER) AS days_to_ship,
+       CAST(date_diff('day', placed_date, delivered_date) AS INTEGER) AS days_to_deliver
+FROM per
+WHERE coalesce(placed_date, shipped_date, delivered_date, cancelled_date) IS NOT NULL
+"""
