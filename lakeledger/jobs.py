@@ -567,3 +567,8 @@ def silver_typing_failures(spark: SparkSession, folder: str) -> DataFrame:
 def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
     """First load date of each status per order, with days to ship and to deliver."""
     return analytics.order_fulfilment_times(read_landed(spark, folder, "orders"))
+
+
+def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with their last net sale, days since it, lifetime net revenue and a 90-day churn flag."""
+    return analytics.customer_churn_flags(curated_sales(spark, folder))

@@ -444,6 +444,21 @@ def order_fulfilment_times(landed_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_churn_flags(curated: DataFrame, inactive_days: int = 90) -> DataFrame:
+    """Per customer number: last net sale, days since it, lifetime net revenue and a churn flag.
+
+    Days are counted back from the latest sale date in the data; a customer
+    is churned when their last net sale is more than ``inactive_days`` before it.
+    """
+    spend = customer_spend(curated)
+    latest = spend.select(F.max("last_sale_date")).scalar()
+    since = F.datediff(latest, "last_sale_date").cast("int")
+    return spend.select(
+        "customer_id", "last_sale_date", since.alias("days_since_last_sale"),
+        F.col("monetary").alias("net_revenue"), (since > inactive_days).alias("churned"),
+    )
+
+
 # Reference SQL (DuckDB over the landed tables) for the analytics.
 NET_REVENUE_DAILY_SELECT = """
 SELECT sale_date,
@@ -681,3 +696,13 @@ SELECT order_id, placed_date, shipped_date, delivered_date, cancelled_date,
 FROM per
 WHERE coalesce(placed_date, shipped_date, delivered_date, cancelled_date) IS NOT NULL
 """
+
+CUSTOMER_CHURN_FLAGS_SQL = with_current(f"""
+, {SPEND_CTE.strip()}
+SELECT customer_id, last_sale_date,
+       CAST(date_diff('day', last_sale_date, (SELECT max(last_sale_date) FROM spend)) AS INTEGER)
+         AS days_since_last_sale,
+       monetary AS net_revenue,
+       date_diff('day', last_sale_date, (SELECT max(last_sale_date) FROM spend)) > 90 AS churned
+FROM spend
+""")
