@@ -24,29 +24,31 @@ VOCABULARY = 128  # features per category, those that tell most
 FOLDS = 3
 PENALTY = 1e-3
 THRESHOLD = 0.5
-FILTER_BITS = 22
+FEATURE_BITS = 22
 
 
-def _hashes(words: Words) -> list[np.ndarray]:
-    """Hashes of whole words and of the beginnings of longer words, kept apart by a factor."""
+def _buckets(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Feature numbers, and the texts they are in, of whole words and of the beginnings of longer words."""
+    shift = np.uint64(64 - FEATURE_BITS)
     start, size = words.start, words.end - words.start
-    found = [(words.hashes(), words.row)]
+    found = [(words.hashes() >> shift, words.row)]
     for at, n in enumerate(PREFIX_BYTES):
         long = size > n
-        found.append((words.hashes(start[long], start[long] + n) * np.uint64(2 * at + 3), words.row[long]))
-    return found
+        found.append((words.hashes(start[long], start[long] + n) * np.uint64(2 * at + 3) >> shift, words.row[long]))
+    return [(features.astype(np.int64), rows) for features, rows in found]
 
 
-def _chosen(hashes: np.ndarray, rows: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """The features whose presence differs most between a category's texts and the others (chi-square)."""
-    names, inverse, total = np.unique(hashes, return_inverse=True, return_counts=True)
-    inside = np.bincount(inverse, labels[rows], len(names))
-    n, positive = len(labels), labels.sum()
-    a, b, c, d = inside, total - inside, positive - inside, n - positive - (total - inside)
-    score = n * (a * d - b * c) ** 2 / np.maximum((a + b) * (c + d) * (a + c) * (b + d), 1)
-    score[total < 5] = 0
-    best = np.argsort(-score, kind="stable")[:size]
-    return names[best[score[best] > 10]]
+def _chosen(total: np.ndarray, inside: np.ndarray, texts: int, positive: float) -> np.ndarray:
+    """The features whose presence differs most between a category's texts and the others (chi-square).
+
+    ``total`` and ``inside`` count the texts with each feature, overall and within the category.
+    """
+    seen = np.flatnonzero(total >= 5)
+    a, b = inside[seen], total[seen] - inside[seen]
+    c, d = positive - a, texts - positive - b
+    score = texts * (a * d - b * c) ** 2 / np.maximum((a + b) * (c + d) * (a + c) * (b + d), 1)
+    best = np.argsort(-score, kind="stable")[:VOCABULARY]
+    return seen[best[score[best] > 10]]
 
 
 def _fitted(x: np.ndarray, y: np.ndarray, steps: int = 12) -> np.ndarray:
@@ -79,19 +81,16 @@ class Chain:
 
     def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Distinct (text, feature) pairs."""
-        shift = np.uint64(64 - FILTER_BITS)
-        there = np.zeros(1 << FILTER_BITS, bool)
-        there[self.features >> shift] = True
+        place = np.full(1 << FEATURE_BITS, -1, np.int32)
+        place[self.features] = np.arange(len(self.features))
+        count = max(len(self.features), 1)
         pairs = [np.zeros(0, np.int64)]
         for part in pieces(texts):
-            for hashes, rows in _hashes(Words(*part)):
-                maybe = there[hashes >> shift]
-                hashes, rows = hashes[maybe], rows[maybe]
-                at = np.minimum(np.searchsorted(self.features, hashes), max(len(self.features) - 1, 0))
-                known = self.features[at] == hashes if len(self.features) else np.zeros(0, bool)
-                pairs.append(np.unique(rows[known] * len(self.features) + at[known]))
+            for features, rows in _buckets(Words(*part)):
+                at = place[features]
+                pairs.append(np.unique(rows[at >= 0] * count + at[at >= 0]))
         pairs = np.unique(np.concatenate(pairs))
-        return pairs // max(len(self.features), 1), pairs % max(len(self.features), 1)
+        return pairs // count, pairs % count
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Probability of each category for each text."""
@@ -106,15 +105,16 @@ class Chain:
 def fit_texts(texts: list[str], labels: np.ndarray, categories: list[str]) -> Chain:
     """Fits a chain to texts and their 0/1 labels, one column per category."""
     column = pa.array(texts, pa.string())
-    hashes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    counts = np.zeros((1 + len(categories), 1 << FEATURE_BITS), np.float32)
     for part in pieces(column):
-        for h, r in _hashes(Words(*part)):
-            _, first = np.unique(h + r.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
-            hashes.append(h[first])
-            rows.append(r[first])
-    hashes, rows = np.concatenate(hashes), np.concatenate(rows)
-    chosen = [_chosen(hashes, rows, labels[:, k], VOCABULARY) for k in range(len(categories))]
-    chain = Chain(categories, np.unique(np.concatenate([np.zeros(0, np.uint64), *chosen])))
+        for features, rows in _buckets(Words(*part)):
+            pairs = np.unique(rows << FEATURE_BITS | features)
+            features, rows = pairs & ((1 << FEATURE_BITS) - 1), pairs >> FEATURE_BITS
+            np.add.at(counts[0], features, 1)
+            for k in range(len(categories)):
+                np.add.at(counts[k + 1], features, labels[rows, k])
+    chosen = [_chosen(counts[0], counts[k + 1], len(texts), labels[:, k].sum()) for k in range(len(categories))]
+    chain = Chain(categories, np.unique(np.concatenate([np.zeros(0, np.int64), *chosen])))
     at, feature = chain.present(column)
     x = np.zeros((len(texts), len(chain.features)))
     x[at, feature] = 1
