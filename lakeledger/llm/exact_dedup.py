@@ -12,9 +12,13 @@ their copies before the shuffle, and the few distinct ones return by a broadcast
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.llm.tables import stored
+
 WHITESPACE = " \t\n\x0b\f\r"
 BLOCK_CHARS = 4096
 BUCKETS = 1 << 16  # sorted apart from each other when naming
@@ -24,17 +28,17 @@ FREQUENT_ROWS = 256  # and has more rows than this
 
 def normalised(text: F.Column) -> F.Column:
     """Text without ASCII whitespace; NULL counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), WHITESPACE, "")
+    return reduce(lambda t, c: F.replace(t, F.lit(c)), WHITESPACE, F.coalesce(text, F.lit("")))
 
 
 def named(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Replaces the ``keys`` columns by ``name``: an integer that rows share exactly if all keys are equal.
 
     Names are ranks in the sort order of the keys within a hash bucket, so they are the same
-    in every run over the same rows.
+    in every run over the same rows. Column ``hash`` is the keys' xxhash64.
     """
-    others = [c for c in rows.columns if c not in keys]
-    hashed = rows.withColumn("hash", F.xxhash64(*keys))
+    others = [c for c in rows.columns if c not in [*keys, "hash"]]
+    hashed = rows
     counts = hashed.groupBy("hash").agg(F.count("*").alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
     frequent = counts.filter(F.col("n") > max(FREQUENT_ROWS, total // FREQUENT_SHARE)).select("hash")
@@ -58,8 +62,8 @@ def named(rows: DataFrame, keys: list[str]) -> DataFrame:
 def identities(blocks: DataFrame) -> DataFrame:
     """One collision-free identity per document from its blocks.
 
-    ``blocks`` has ``doc`` (any type), ``blocks`` (how many the document has), ``pos`` (from 0)
-    and ``block``. Returns ``doc``, ``level`` and ``name``; two documents are equal exactly if both agree.
+    ``blocks`` has ``doc`` (any type), ``blocks`` (how many the document has), ``pos`` (from 0),
+    ``block`` and its ``hash``. Returns ``doc``, ``level`` and ``name``; two documents are equal exactly if both agree.
     """
     level, done = 0, None
     names = named(blocks, ["block"]).checkpoint()
@@ -74,7 +78,8 @@ def identities(blocks: DataFrame) -> DataFrame:
             F.max(F.when(F.col("pos") % 2 == 0, F.col("name"))).alias("left"),
             F.max(F.when(F.col("pos") % 2 == 1, F.col("name"))).alias("right"))
         # Names are never 0, which stands for a missing neighbour.
-        names = named(pairs.fillna(0, ["right"]), ["left", "right"]).checkpoint()
+        pairs = pairs.fillna(0, ["right"]).withColumn("hash", F.xxhash64("left", "right")).checkpoint()
+        names = named(pairs, ["left", "right"]).checkpoint()
         level += 1
 
 
@@ -88,15 +93,15 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     unique). NULL text counts as empty. Rows that repeat a doc_id and its text
     count in ``group_size`` and are marked alike. NULL doc_ids sort last.
     """
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    body = given.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), normalised(F.col("text")).alias("body"))
-    rows = body.select(F.struct("doc_id", F.sha2("body", 256).alias("sha")).alias("doc"), "chars").groupBy("doc").agg(
-        F.max("chars").alias("chars"), F.count("*").alias("repeats")).checkpoint()
+    body = docs.select(F.col(doc_id).alias("doc_id"), F.length(F.coalesce(text, F.lit(""))).alias("chars"),
+                       normalised(F.col(text)).alias("body"))
     cut = F.regexp_extract_all("body", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
-    parts = body.select(F.struct("doc_id", F.sha2("body", 256).alias("sha")).alias("doc"),
+    parts = body.select(F.struct("doc_id", F.sha2("body", 256).alias("sha")).alias("doc"), "chars",
                         F.when(F.col("body") == "", F.array(F.lit(""))).otherwise(cut).alias("parts"))
-    blocks = parts.select("doc", F.size("parts").cast("long").alias("blocks"), F.posexplode("parts").alias("pos", "block"))
-    found = identities(blocks.withColumn("pos", F.col("pos").cast("long"))).distinct()
+    blocks = parts.select("doc", "chars", F.size("parts").cast("long").alias("blocks"), F.posexplode("parts").alias("pos", "block"))
+    blocks = stored(blocks.withColumn("pos", F.col("pos").cast("long")).withColumn("hash", F.xxhash64("block")))
+    rows = blocks.filter("pos = 0").groupBy("doc").agg(F.max("chars").alias("chars"), F.count("*").alias("repeats"))
+    found = identities(blocks.drop("chars")).distinct()
     members = rows.join(found, "doc").checkpoint()
     groups = members.groupBy("level", "name").agg(
         F.min(F.struct(-F.col("chars"), F.col("doc.doc_id").isNull(), F.col("doc.doc_id"))).alias("first"),
