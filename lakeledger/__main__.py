@@ -1,8 +1,8 @@
 """Command line: run one job over a folder of landed tables.
 
-    python -m lakeledger JOB FOLDER [--out PATH] [--show N]
+    python -m lakeledger JOB FOLDER [--store PATH] [--load-date DATE] [--out PATH] [--show N]
 
-With ``--out`` the result is written as Parquet to PATH (replacing it);
+With ``--store`` tables are kept in that folder, where later runs find them. With ``--out`` the result is written as Parquet to PATH (replacing it);
 otherwise the first N rows are printed.
 """
 
@@ -20,7 +20,8 @@ def available_jobs() -> dict:
     return {
         name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+        and set(inspect.signature(fn).parameters) <= {"spark", "folder", "load_date"}
     }
 
 
@@ -29,11 +30,16 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lakeledger", description="Run one lakeledger job.")
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("folder", help="folder holding the landed tables and the manifest")
+    parser.add_argument("--store", help="folder of the table store that outlives the run")
+    parser.add_argument("--load-date", help="load date, yyyy-MM-dd, for jobs that read one date's CSV drops; today by default")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"lakeledger-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.folder)
+    if args.store:
+        spark.conf.set(jobs.STORE_SETTING, args.store)
+    dated = {"load_date": args.load_date} if args.load_date else {}
+    result = known[args.job](spark, args.folder, **dated)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

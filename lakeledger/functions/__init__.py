@@ -1,33 +1 @@
-"""Column-level rules shared by every layer: parsing, normalisation, ranks."""
-
-from lakeledger.functions.parsing import (
-    DATE_PATTERN,
-    INT_PATTERN,
-    MONEY_PATTERN,
-    PRODUCTS,
-    STATUS_RANKS,
-    is_blank,
-    name_key,
-    normalize_product,
-    parse_date,
-    parse_int,
-    parse_money,
-    status_rank,
-    trimmed_or_null,
-)
-
-__all__ = [
-    "DATE_PATTERN",
-    "INT_PATTERN",
-    "MONEY_PATTERN",
-    "PRODUCTS",
-    "STATUS_RANKS",
-    "is_blank",
-    "name_key",
-    "normalize_product",
-    "parse_date",
-    "parse_int",
-    "parse_money",
-    "status_rank",
-    "trimmed_or_null",
-]
+"""Typing rules for landed text."""

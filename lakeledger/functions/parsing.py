@@ -66,6 +66,11 @@ def parse_date(c: Column | str) -> Column:
     return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def exact_date(c: Column | str) -> Column:
+    """Text that is exactly ``yyyy-MM-dd``, without spaces around it, and names a real day, else NULL."""
+    return F.when(_col(c).rlike(DATE_PATTERN), F.try_to_date(_col(c), "yyyy-MM-dd"))
+
+
 def status_rank(c: Column | str) -> Column:
     """Progress rank of an order status after trimming and upper-casing.
 

@@ -4,14 +4,19 @@ A job reads ``landed_customers``, ``landed_orders``, ``landed_sales`` and
 ``drop_files`` from the folder (columnar images of the daily CSV drops and
 their manifest), runs one plan over all of it and returns the resulting
 DataFrame. Jobs that keep state (history tables, merges, streams) write under
-a fresh run folder inside ``spark.checkpoint.dir``.
+the table store named by ``spark.lakeledger.store``, or a fresh folder inside
+``spark.checkpoint.dir`` where that is not set.
 """
 
 from __future__ import annotations
 
+import datetime
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger.plans import (
     analytics,
@@ -33,27 +38,53 @@ from lakeledger.streaming import sources as stream_sources
 from lakeledger.sources.landed import TABLES, read_landed, read_manifest
 from lakeledger.sources.store import TableStore, checkpoint_root
 
+STORE_SETTING = "spark.lakeledger.store"
+
 
 def landed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three landed tables of ``folder`` by table name."""
     return {t: read_landed(spark, folder, t) for t in TABLES}
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, inside the cluster's checkpoint folder."""
+    return f"{checkpoint_root(spark)}/lakeledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def run_store(spark: SparkSession, name: str) -> TableStore:
-    """A fresh table store for one run, inside the cluster's checkpoint folder."""
-    return TableStore(spark, f"{checkpoint_root(spark)}/lakeledger/{name}-{uuid.uuid4().hex[:12]}")
+    """The table store at ``spark.lakeledger.store``, or a fresh one for this run where that is not set.
 
+    With the setting, tables outlive the session: later runs find them, load only what is new and resume what was stopped.
+    """
+    return TableStore(spark, spark.conf.get(STORE_SETTING, None) or scratch_folder(spark, name))
 
-# -- silver and gold over the full bronze history ---------------------------
 
-def bronze_history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Bronze history of every table as a plan: one row per distinct landed line.
+def stored(layer: str, table: str, newest: tuple[str, ...] = ()):
+    """Makes a job write its result as ``layer.table`` and return the stored rows.
 
-    Sales lines are partitioned by order id while deduplicating, which the
-    join of sales to orders then reuses.
+    ``newest`` columns sort the rows read back, greatest first.
+    ``job.plan`` is the job without the write, for jobs that build on it.
     """
+    def wrap(plan: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @functools.wraps(plan)
+        def job(spark: SparkSession, folder: str) -> DataFrame:
+            store = run_store(spark, table)
+            store.replace(plan(spark, folder), layer, table)
+            rows = store.read(layer, table)
+            return rows.orderBy(*(F.col(c).desc_nulls_last() for c in newest)) if newest else rows
+
+        job.plan = plan
+        return job
+
+    return wrap
+
+
+# -- silver and gold over the full bronze history ---------------------------
+
+def bronze_history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Bronze history of every table as a plan: one row per distinct landed line."""
     land = landed(spark, folder)
-    return {t: bronze.history_rows(df, t, by=["order_id"] if t == "sales" else None) for t, df in land.items()}
+    return {t: bronze.history_rows(df, t) for t, df in land.items()}
 
 
 def silver_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -65,53 +96,63 @@ def silver_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {"customers": customers, "orders": orders, "sales": sales}
 
 
+@stored("silver", "customers")
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer rows with a number, names upper-cased, signup dates typed."""
     return silver_tables(spark, folder)["customers"]
 
 
+@stored("silver", "orders")
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders joined to every customer row with the same number."""
     return silver_tables(spark, folder)["orders"]
 
 
+@stored("silver", "sales")
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sales joined to every silver order row with the same order id."""
     return silver_tables(spark, folder)["sales"]
 
 
+@stored("gold", "customer_ltv")
 def customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, dates, products and CLV per customer number and name."""
-    return gold.customer_ltv(silver_sales(spark, folder))
+    return gold.customer_ltv(silver_sales.plan(spark, folder))
 
 
+@stored("gold", "product_performance")
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, rows, mean price, discounts and popularity rank per product text."""
-    return gold.product_performance(silver_sales(spark, folder))
+    return gold.product_performance(silver_sales.plan(spark, folder))
 
 
+@stored("gold", "daily_sales_summary", ("order_date",))
 def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, rows, customers, mean price and discounts per order date, newest first."""
-    return gold.daily_sales_summary(silver_sales(spark, folder))
+    return gold.daily_sales_summary(silver_sales.plan(spark, folder))
 
 
+@stored("gold", "high_value_customers")
 def high_value_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 customers with the highest revenue."""
-    return gold.high_value_customers(customer_ltv(spark, folder))
+    return gold.high_value_customers(customer_ltv.plan(spark, folder))
 
 
 # -- current tables ----------------------------------------------------------
 
+@stored("current", "orders_current")
 def orders_current(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order from its most advanced landed version."""
     return current.orders_current(read_landed(spark, folder, "orders"))
 
 
+@stored("current", "customers")
 def customers_current(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer number and name key from the latest landed line."""
     return current.customers_current(read_landed(spark, folder, "customers"))
 
 
+@stored("current", "sales")
 def sales_current(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per sale id from its first landed line."""
     return current.sales_current(read_landed(spark, folder, "sales"))
@@ -123,10 +164,11 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.merge_customer_history(store, read_landed(spark, folder, "customers"), dates_per_merge=120)
 
 
+@stored("current", "curated_sales")
 def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Current sales with their current order and, when unambiguous, the customer's country."""
     return current.curated_sales(
-        sales_current(spark, folder), orders_current(spark, folder), customers_current(spark, folder)
+        sales_current.plan(spark, folder), orders_current.plan(spark, folder), customers_current.plan(spark, folder)
     )
 
 
@@ -134,17 +176,17 @@ def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue, sales, discounts and cancelled sales per sale date."""
-    return analytics.net_revenue_daily(curated_sales(spark, folder))
+    return analytics.net_revenue_daily(curated_sales.plan(spark, folder))
 
 
 def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue, sales and customers per customer country and sale month."""
-    return analytics.revenue_by_country_month(curated_sales(spark, folder))
+    return analytics.revenue_by_country_month(curated_sales.plan(spark, folder))
 
 
 def product_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue, units and sales per product and sale date."""
-    return analytics.product_daily_revenue(curated_sales(spark, folder))
+    return analytics.product_daily_revenue(curated_sales.plan(spark, folder))
 
 
 def rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,87 +196,88 @@ def rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and spend scores 1 to 5 per customer number."""
-    return analytics.customer_rfm_segments(curated_sales(spark, folder))
+    return analytics.customer_rfm_segments(curated_sales.plan(spark, folder))
 
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Share of net revenue held by each tenth of customers ranked by spend."""
-    return analytics.customer_revenue_concentration(curated_sales(spark, folder))
+    return analytics.customer_revenue_concentration(curated_sales.plan(spark, folder))
 
 
 def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each current order's place in its customer's history and days since the previous."""
-    return analytics.customer_order_gaps(orders_current(spark, folder))
+    return analytics.customer_order_gaps(orders_current.plan(spark, folder))
 
 
 def cumulative_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Running net spend per customer number, sale by sale."""
-    return analytics.cumulative_customer_spend(curated_sales(spark, folder))
+    return analytics.cumulative_customer_spend(curated_sales.plan(spark, folder))
 
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """The three products with the highest net revenue in each country."""
-    return analytics.top_products_per_country(curated_sales(spark, folder))
+    return analytics.top_products_per_country(curated_sales.plan(spark, folder))
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers per first-order month and months since."""
-    return analytics.monthly_cohort_retention(orders_current(spark, folder))
+    return analytics.monthly_cohort_retention(orders_current.plan(spark, folder))
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of customers with two or more orders per first-order month."""
-    return analytics.repeat_purchase_rate(orders_current(spark, folder))
+    return analytics.repeat_purchase_rate(orders_current.plan(spark, folder))
 
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders per status and order month."""
-    return analytics.order_status_funnel(orders_current(spark, folder))
+    return analytics.order_status_funnel(orders_current.plan(spark, folder))
 
 
 def cancellation_rate_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
     """Share of current orders cancelled per product and order month."""
-    return analytics.cancellation_rate_by_product_month(orders_current(spark, folder))
+    return analytics.cancellation_rate_by_product_month(orders_current.plan(spark, folder))
 
 
 def price_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank price quantiles per product."""
-    return analytics.price_quantiles_by_product(orders_current(spark, folder))
+    return analytics.price_quantiles_by_product(orders_current.plan(spark, folder))
 
 
 def coupon_usage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, cancellations, mean price and dates per coupon code."""
-    return analytics.coupon_usage_summary(orders_current(spark, folder))
+    return analytics.coupon_usage_summary(orders_current.plan(spark, folder))
 
 
 def orders_before_signup(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders dated before their customer's signup date."""
-    return analytics.orders_before_signup(orders_current(spark, folder), customers_current(spark, folder))
+    return analytics.orders_before_signup(orders_current.plan(spark, folder), customers_current.plan(spark, folder))
 
 
 def discount_rate_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Current sales by whole percentage of discount in total."""
-    return analytics.discount_rate_histogram(sales_current(spark, folder))
+    return analytics.discount_rate_histogram(sales_current.plan(spark, folder))
 
 
 def multi_sale_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that two or more current sales refer to."""
-    return analytics.multi_sale_orders(sales_current(spark, folder))
+    return analytics.multi_sale_orders(sales_current.plan(spark, folder))
 
 
 def sales_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Current sales whose total differs from quantity times price of their order."""
-    return analytics.sales_order_reconciliation(sales_current(spark, folder), orders_current(spark, folder))
+    return analytics.sales_order_reconciliation(sales_current.plan(spark, folder), orders_current.plan(spark, folder))
 
 
+@stored("gold", "customer_ltv_current")
 def customer_ltv_current(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue, orders, dates, products and CLV per customer number on current data."""
-    return analytics.customer_ltv_current(curated_sales(spark, folder))
+    return analytics.customer_ltv_current(curated_sales.plan(spark, folder))
 
 
 def top_customers_current(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 customer numbers with the highest net revenue on current data."""
-    return analytics.top_customers_current(customer_ltv_current(spark, folder))
+    return analytics.top_customers_current(customer_ltv_current.plan(spark, folder))
 
 
 def customer_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,21 +287,24 @@ def customer_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue per product estimated from a reproducible 1% sample."""
-    return analytics.sampled_product_revenue(curated_sales(spark, folder))
+    return analytics.sampled_product_revenue(curated_sales.plan(spark, folder))
 
 
 # -- quality -------------------------------------------------------------------
 
+@stored("quality", "quarantine_orders")
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order values that are missing, unparseable, out of range or unknown, by line."""
     return quality.quarantine_orders(read_landed(spark, folder, "orders"))
 
 
+@stored("quality", "quarantine_sales")
 def quarantine_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sale values that are missing, unparseable or negative, by line."""
     return quality.quarantine_sales(read_landed(spark, folder, "sales"))
 
 
+@stored("quality", "quarantine_customers")
 def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer values that are missing, malformed or padded, by line."""
     return quality.quarantine_customers(read_landed(spark, folder, "customers"))
@@ -351,6 +397,17 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("bronze", "orders")
 
 
+def bronze_from_csv(spark: SparkSession, folder: str, load_date: str | None = None) -> DataFrame:
+    """Replaces the bronze tables with one date's CSV drops, ``<folder>/raw/<table>/<load_date>/*.csv``; today's by default.
+
+    If a table has no drop for the date, nothing is replaced.
+    """
+    day = load_date or datetime.date.today().isoformat()
+    drops = {t: csv_files.read_landing(spark, folder, t, day) for t in TABLES}
+    report = bronze.bronze_refresh(run_store(spark, "bronze-csv"), drops, day)
+    return spark.createDataFrame(report, "table_name string, row_count bigint")
+
+
 def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots all three tables for the latest date on which all three landed."""
     land = landed(spark, folder)
@@ -410,13 +467,13 @@ def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def curated_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     """Exports curated sales into a month-partitioned folder of this run."""
     out = f"{run_store(spark, 'export').root}/curated_sales"
-    return export.curated_sales_export(curated_sales(spark, folder), out)
+    return export.curated_sales_export(curated_sales.plan(spark, folder), out)
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the landed customers' data columns as headered CSV and reads them back."""
     cols = ["customer_id", "name", "email", "country", "signup_date"]
-    out = f"{run_store(spark, 'csv').root}/customers"
+    out = f"{scratch_folder(spark, 'csv')}/customers"
     return csv_files.csv_roundtrip(read_landed(spark, folder, "customers").select(cols), out)
 
 
@@ -424,13 +481,13 @@ def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[TableStore, str]:
     store = run_store(spark, name)
-    return store, f"{store.root}/_checkpoint"
+    return store, f"{store.root}/_checkpoint/{name}"
 
 
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Streams landed orders files into a bronze history, exactly once per file."""
     store, cp = _stream_run(spark, "bronze-stream")
-    stream = stream_sources.landed_stream(spark, folder, "orders", file_pattern="landed_orders.parquet")
+    stream = stream_sources.landed_stream(spark, stream_sources.table_path(folder, "landed_orders"), "orders")
     target = f"{store.root}/bronze_orders"
     stream_jobs.start_bronze_stream(stream, "orders", target, cp).awaitTermination()
     return stream_jobs.read_bronze_stream(spark, target)
@@ -439,7 +496,7 @@ def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_sale_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Streams landed sales into a deduplicated table, first arrival winning."""
     store, cp = _stream_run(spark, "sale-dedup")
-    stream = stream_sources.landed_stream(spark, folder, "sales", file_pattern="landed_sales.parquet")
+    stream = stream_sources.landed_stream(spark, stream_sources.table_path(folder, "landed_sales"), "sales")
     target = f"{store.root}/sales_dedup"
     stream_jobs.start_sale_dedup(stream, target, cp).awaitTermination()
     return stream_jobs.read_sale_dedup(spark, target)
@@ -448,7 +505,7 @@ def streaming_sale_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Streams landed order versions into the current orders table with per-batch upserts."""
     store, cp = _stream_run(spark, "order-upsert")
-    stream = stream_sources.landed_stream(spark, folder, "orders", file_pattern="landed_orders.parquet")
+    stream = stream_sources.landed_stream(spark, stream_sources.table_path(folder, "landed_orders"), "orders")
     stream_jobs.start_order_upsert(stream, store, cp).awaitTermination()
     return stream_jobs.read_order_upsert(store)
 
@@ -456,7 +513,7 @@ def streaming_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Streams landed orders into per-order-date counts with a seven-day lateness allowance."""
     store, cp = _stream_run(spark, "daily-orders")
-    stream = stream_sources.landed_stream(spark, folder, "orders", file_pattern="landed_orders.parquet")
+    stream = stream_sources.landed_stream(spark, stream_sources.table_path(folder, "landed_orders"), "orders")
     stream_jobs.start_daily_orders(stream, store, cp).awaitTermination()
     return stream_jobs.read_daily_orders(store)
 
@@ -464,7 +521,7 @@ def streaming_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
 def landing_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the file manifest into hourly arrival counts per table."""
     store, cp = _stream_run(spark, "arrivals")
-    stream = stream_sources.manifest_stream(spark, folder, file_pattern="drop_files.parquet")
+    stream = stream_sources.manifest_stream(spark, stream_sources.table_path(folder, "drop_files"))
     stream_jobs.start_arrivals_hourly(stream, store, cp).awaitTermination()
     return stream_jobs.read_arrivals_hourly(store)
 
@@ -491,19 +548,19 @@ def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
 def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fits the cancellation model and stores its coefficients in this run's store."""
     store = run_store(spark, "cancel-model")
-    store.replace(models.fit_cancellation_model(orders_current(spark, folder)), "gold", "cancellation_model")
+    store.replace(models.fit_cancellation_model(orders_current.plan(spark, folder)), "gold", "cancellation_model")
     return store.read("gold", "cancellation_model")
 
 
 def cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Cancellation probability of every eligible current order."""
-    orders = orders_current(spark, folder)
+    orders = orders_current.plan(spark, folder)
     return models.score_cancellations(orders, models.fit_cancellation_model(orders))
 
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """K-means segment of each customer on recency, frequency and spend."""
-    return models.customer_segments(curated_sales(spark, folder))
+    return models.customer_segments(curated_sales.plan(spark, folder))
 
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -550,7 +607,7 @@ def seed_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Lands synthetic tables, sized like the landed ones, as CSV for the last load date."""
     n_c, n_o, n_s, year = _sizes_and_year(spark, folder)
     day = read_landed(spark, folder, "orders").agg({"load_date": "max"}).first()[0]
-    root = f"{run_store(spark, 'seed').root}/landing"
+    root = f"{scratch_folder(spark, 'seed')}/landing"
     return synth.seed_landing(spark, root, day, (n_c, n_o, n_s), seed=42, year=year)
 
 
@@ -571,4 +628,4 @@ def order_fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with their last net sale, days since it, lifetime net revenue and a 90-day churn flag."""
-    return analytics.customer_churn_flags(curated_sales(spark, folder))
+    return analytics.customer_churn_flags(curated_sales.plan(spark, folder))

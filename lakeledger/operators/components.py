@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Returns ``(node, component)``: the smallest node id in each node's component.
 
     ``edges`` holds ``(node, key)`` pairs; nodes without keys must still
@@ -30,19 +29,16 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     """
     links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
     labels = edges.select(F.col(node).alias("n")).distinct().withColumn("l", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = links.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
         via_keys = links.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("kl"))
         stepped = labels.join(via_keys, "n", "left").select(
             "n", F.least(F.col("l"), F.coalesce(F.col("kl"), F.col("l"))).alias("l")
-        )
+        ).checkpoint()  # lets adaptive execution split the label of a very large component below
         parent = stepped.select(F.col("n").alias("l"), F.col("l").alias("pl"))
         jumped = stepped.join(parent, "l", "left").select("n", F.least("l", F.coalesce("pl", "l")).alias("l"))
         jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("l", "old"), "n").filter(F.col("l") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("l").alias("component"))
+            return labels.select(F.col("n").alias(node), F.col("l").alias("component"))

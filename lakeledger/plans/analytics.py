@@ -318,7 +318,7 @@ def unique_customers(customers: DataFrame) -> DataFrame:
 
 def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Current orders dated before their (unambiguous) customer's signup date."""
-    one = unique_customers(customers).select("customer_id", "signup_date")
+    one = unique_customers(customers).select("customer_id", "signup_date").checkpoint()
     j = orders.join(one, "customer_id").filter(
         F.col("order_date").isNotNull() & F.col("signup_date").isNotNull()
         & (F.col("order_date") < F.col("signup_date"))
@@ -450,7 +450,7 @@ def customer_churn_flags(curated: DataFrame, inactive_days: int = 90) -> DataFra
     Days are counted back from the latest sale date in the data; a customer
     is churned when their last net sale is more than ``inactive_days`` before it.
     """
-    spend = customer_spend(curated)
+    spend = customer_spend(curated, materialize=True)
     latest = spend.select(F.max("last_sale_date")).scalar()
     since = F.datediff(latest, "last_sale_date").cast("int")
     return spend.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.sources.landed import DATA_COLUMNS, JOIN_KEYS, TABLES, distinct_lines, with_data_columns
+from lakeledger.sources.landed import DATA_COLUMNS, JOIN_KEYS, LINE_KEY, TABLES, distinct_lines, with_data_columns
 from lakeledger.sources.store import TableStore
 
 
@@ -110,6 +110,35 @@ def bronze_backfill(store: TableStore, landed: DataFrame, table: str,
     return added
 
 
+def pending_dates(store: TableStore, landed: DataFrame, name: str) -> list[str]:
+    """Load dates with lines that bronze table ``name`` lacks, oldest first.
+
+    Compares the number of distinct lines per file, so a file that lands late in an old date folder, or whose
+    lines arrive in pieces, is found. Only lineage columns are read.
+    """
+    def sizes(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("load_date", "source_file").agg(F.count_distinct("line_no").alias("lines"))
+
+    files = sizes(landed)
+    if store.exists("bronze", name):
+        files = files.join(sizes(store.read("bronze", name)), ["load_date", "source_file", "lines"], "left_anti")
+    # One row per load date: a bounded list.
+    return sorted(r.load_date for r in files.select("load_date").distinct().collect())
+
+
+def unseen_lines(store: TableStore, landed: DataFrame, table: str, name: str) -> DataFrame:
+    """Distinct lines of ``landed`` that bronze table ``name`` lacks, in the shape of the bronze history.
+
+    All lines of a file share its load date, so only the stored lines of the same dates are compared.
+    """
+    rows = history_rows(landed, table)
+    if not store.exists("bronze", name):
+        return rows
+    dates = [r.load_date for r in landed.select("load_date").distinct().collect()]
+    known = store.read("bronze", name).filter(F.col("load_date").isin(dates)).select(*LINE_KEY)
+    return rows.join(known, LINE_KEY, "left_anti")
+
+
 def read_history(store: TableStore, table: str) -> DataFrame:
     """The bronze history of ``table`` with every current column present."""
     hist = store.read("bronze", HISTORY.format(table=table))

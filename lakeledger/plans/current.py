@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeledger.functions.parsing import (
     name_key,
     normalize_product,
+    exact_date,
     parse_date,
     parse_int,
     parse_money,
@@ -101,7 +102,7 @@ def keyed_customer_lines(landed_customers: DataFrame) -> DataFrame:
         F.trim("name").alias("name"),
         F.lower(F.trim("email")).alias("email"),
         F.trim("country").alias("country"),
-        parse_date("signup_date").alias("signup_date"),
+        exact_date("signup_date").alias("signup_date"),
         "load_date", "source_file", "line_no",
     )
     return distinct_lines(
@@ -161,7 +162,6 @@ def customer_match(customers: DataFrame) -> DataFrame:
         "customer_id",
         F.when(F.col("holders") == 1, "unique").otherwise("shared").alias("customer_match"),
         F.when(F.col("holders") == 1, F.col("_country")).alias("country"),
-        F.when(F.col("holders") == 1, F.lit(True)).alias("_unique"),
     )
 
 
@@ -175,14 +175,14 @@ def curated_sales(sales: DataFrame, orders: DataFrame, customers: DataFrame) ->
     """Each current sale with its current order and, when unambiguous, its customer.
 
     Both lookups are to tables with one row per key, so no sale is
-    multiplied. The customer lookup is keyed by customer number, whose hot
-    values (house accounts) are split by adaptive skew-join handling.
+    multiplied. The customer lookup is keyed by customer number. It is checkpointed, so that both
+    sides of its join come straight from a shuffle: only then does adaptive execution split hot numbers (house accounts).
     """
     o = orders.select(
         "order_id", "customer_id", "order_date", "product", "quantity", "price", "order_status"
     )
     joined = sales.join(o, "order_id", "left")
-    m = customer_match(customers).drop("_unique")
+    m = customer_match(customers).checkpoint()
     out = joined.join(m, "customer_id", "left")
     return out.select(
         *[c for c in CURATED_COLUMNS if c != "customer_match"],
@@ -195,11 +195,6 @@ def net_sales(curated: DataFrame) -> DataFrame:
     return curated.filter(~F.coalesce(F.col("order_status") == "CANCELLED", F.lit(False)))
 
 
-HISTORY_COLUMNS = [
-    "customer_id", "name_key", "email", "country", "signup_date", "valid_from", "valid_to", "is_current",
-]
-
-
 def _same(a: list[F.Column], b: list[F.Column]) -> F.Column:
     out = F.lit(True)
     for x, y in zip(a, b):
@@ -207,12 +202,12 @@ def _same(a: list[F.Column], b: list[F.Column]) -> F.Column:
     return out
 
 
-def customer_history(landed_customers: DataFrame) -> DataFrame:
+def customer_history(landed_customers: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Type-2 history of each person's email, country and signup date.
 
     Lines of a key are ordered by load date, file and line; a new version
     starts where the attributes differ from the previous line (NULL equals
-    NULL). ``valid_to`` is the next version's start.
+    NULL). ``valid_to`` is the next version's start. ``only`` restricts the result to its persons.
 
     The ordering is split by day so that a person with a very large number
     of lines is not one task: windows over (key, load date) find the
@@ -223,6 +218,8 @@ def customer_history(landed_customers: DataFrame) -> DataFrame:
     key = ["customer_id", "name_key"]
     attrs = ["email", "country", "signup_date"]
     lines = keyed_customer_lines(landed_customers)
+    if only is not None:
+        lines = lines.join(only, key, "left_semi")
     day = Window.partitionBy(*key, "load_date").orderBy("source_file", "line_no")
     after = day.rowsBetween(1, Window.unboundedFollowing)
     inner = lines.select(

@@ -121,6 +121,7 @@ def forecast_daily_revenue(daily: DataFrame, horizon_days: int = 28) -> DataFram
     model is ordinary least squares on a linear trend plus weekday effects;
     the band is the fitted value plus or minus 1.96 residual standard errors.
     """
+    daily = daily.checkpoint()  # one row per day, read several times
     lo = daily.select(F.min("day")).scalar()
     feat = lambda d: [
         F.datediff(d, lo).cast("double").alias("t"),

@@ -14,11 +14,13 @@ from lakeledger.functions.parsing import (
     DATE_PATTERN,
     STATUS_RANKS,
     name_key,
+    exact_date,
     parse_date,
     parse_int,
     parse_money,
     status_rank,
 )
+from lakeledger.plans.sql_rules import exact_date as exact_date_sql
 from lakeledger.plans.sql_rules import parse_date as sql_date
 from lakeledger.plans.sql_rules import parse_int as sql_int
 from lakeledger.plans.sql_rules import parse_money as sql_money
@@ -198,7 +200,7 @@ def late_arrival_profile(landed: dict[str, DataFrame]) -> DataFrame:
     """Histogram of days between each line's business date and its load date."""
     parts = []
     for table, df in landed.items():
-        d = parse_date(F.col(BUSINESS_DATE[table]))
+        d = exact_date(F.col(BUSINESS_DATE[table]))
         lines = distinct_lines(df.select(BUSINESS_DATE[table], "load_date", *LINE_KEY)).select(
             F.datediff(F.to_date("load_date"), d).cast("int").alias("lateness_days")
         ).filter(F.col("lateness_days").isNotNull())
@@ -220,7 +222,10 @@ def orphan_sales(landed_sales: DataFrame, landed_orders: DataFrame) -> DataFrame
 def orphan_orders(landed_orders: DataFrame, landed_customers: DataFrame) -> DataFrame:
     """Orders whose (non-NULL) customer number no landed customer row has."""
     known = landed_customers.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    rows = landed_orders.filter(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
+    # The numbers are compared first, one row each, so the hot number of a known customer never meets in one task.
+    named = landed_orders.filter(F.col("customer_id").isNotNull())
+    unknown = named.select("customer_id").distinct().join(known, "customer_id", "left_anti").checkpoint()
+    rows = named.join(unknown, "customer_id")
     return (
         rows.select("order_id", "customer_id", *LINE_KEY)
         .distinct()
@@ -506,8 +511,8 @@ FROM ({' UNION ALL '.join(_repeat_branch(t) for t in ('customers', 'orders', 'sa
 def _late_branch(table: str) -> str:
     d = BUSINESS_DATE[table]
     return f"""SELECT '{table}' AS table_name,
-       CAST(date_diff('day', {sql_date(d)}, CAST(load_date AS DATE)) AS INTEGER) AS lateness_days
-FROM {_lines_sql('landed_' + table)} WHERE {sql_date(d)} IS NOT NULL"""
+       CAST(date_diff('day', {exact_date_sql(d)}, CAST(load_date AS DATE)) AS INTEGER) AS lateness_days
+FROM {_lines_sql('landed_' + table)} WHERE {exact_date_sql(d)} IS NOT NULL"""
 
 
 LATE_ARRIVAL_PROFILE_SQL = f"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.functions.parsing import parse_date, parse_int, parse_money
+from lakeledger.functions.parsing import exact_date, parse_date, parse_int, parse_money
 from lakeledger.plans.sql_rules import parse_date as sql_date
 from lakeledger.plans.sql_rules import parse_int as sql_int
 from lakeledger.plans.sql_rules import parse_money as sql_money
@@ -32,7 +32,7 @@ SALE_COLUMNS = [
 
 # Columns each table types, with the parser that types them.
 TYPED = {
-    "customers": {"signup_date": parse_date},
+    "customers": {"signup_date": exact_date},
     "orders": {"quantity": parse_int, "price": parse_money, "order_date": parse_date},
     "sales": {
         "sale_date": parse_date,

@@ -24,6 +24,11 @@ def parse_date(x: str) -> str:
             f"THEN CAST(try_strptime(trim({x}, ' '), '%Y-%m-%d') AS DATE) END)")
 
 
+def exact_date(x: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END)")
+
+
 def upper_full(x: str) -> str:
     return f"replace(upper({x}), 'ẞ', 'SS')"
 
@@ -51,7 +56,7 @@ bo AS {_lines('landed_orders')},
 bs AS {_lines('landed_sales')},
 silver_customers AS (
   SELECT customer_id, {upper_full('name')} AS name, email, country,
-         {parse_date('signup_date')} AS signup_date, load_date, source_file
+         {exact_date('signup_date')} AS signup_date, load_date, source_file
   FROM bc WHERE customer_id IS NOT NULL),
 silver_orders AS (
   SELECT o.customer_id, o.order_id, {parse_date('o.order_date')} AS order_date, o.product,
@@ -84,7 +89,7 @@ cl AS {_lines('landed_customers')},
 ck AS (
   SELECT nullif(trim(customer_id, ' '), '') AS customer_id, {upper_full("trim(name, ' ')")} AS name_key,
          trim(name, ' ') AS name, lower(trim(email, ' ')) AS email, trim(country, ' ') AS country,
-         {parse_date('signup_date')} AS signup_date, load_date, source_file, line_no
+         {exact_date('signup_date')} AS signup_date, load_date, source_file, line_no
   FROM cl),
 ck2 AS (SELECT * FROM ck WHERE customer_id IS NOT NULL AND name_key IS NOT NULL AND name_key <> ''),
 cc AS (

@@ -13,12 +13,14 @@ import math
 from pyspark.sql import SparkSession
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+SHUFFLED_SHARE = 0.2  # of the input's bytes: jobs shuffle a few columns, not whole rows
+MAX_PARTITIONS = 20_000  # with as many map tasks, more blocks than this makes are too many to track
 
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
                            minimum: int = 8) -> int:
-    """Shuffle partitions so that each holds about ``target_bytes`` of the input."""
-    return max(minimum, math.ceil(input_bytes / target_bytes))
+    """Shuffle partitions of about ``target_bytes`` each; larger ones beyond ``MAX_PARTITIONS``."""
+    return min(MAX_PARTITIONS, max(minimum, math.ceil(input_bytes * SHUFFLED_SHARE / target_bytes)))
 
 
 def recommended_conf(input_bytes: int) -> dict[str, str]:

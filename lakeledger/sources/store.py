@@ -49,6 +49,7 @@ class Staged:
     version: str
     path: str
     rows: int
+    kind: str = "replace"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -134,18 +135,18 @@ class TableStore:
         return self.spark.read.parquet(path).count()
 
     def stage(self, df: DataFrame, layer: str, table: str,
-              partition_by: list[str] | None = None) -> Staged:
-        """Writes a new version of ``layer.table`` without making it current."""
+              partition_by: list[str] | None = None, kind: str = "replace") -> Staged:
+        """Writes a new version (or, with kind ``append``, a new batch) of ``layer.table`` without making it current."""
         version = new_version()
-        path = f"{self.table_path(layer, table)}/v={version}"
-        return Staged(layer, table, version, path, self._write(df, path, partition_by))
+        path = f"{self.table_path(layer, table)}/{'v' if kind == 'replace' else 'batch'}={version}"
+        return Staged(layer, table, version, path, self._write(df, path, partition_by), kind)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self.spark.read.parquet(staged.path)
 
     def commit_staged(self, staged: list[Staged], run_id: str | None = None, note: str | None = None) -> None:
         """Makes several staged versions current in one log append (all or none)."""
-        self._append_log([(s.layer, s.table, "replace", s.version, s.rows, run_id, note) for s in staged])
+        self._append_log([(s.layer, s.table, s.kind, s.version, s.rows, run_id, note) for s in staged])
 
     def replace(self, df: DataFrame, layer: str, table: str,
                 run_id: str | None = None, note: str | None = None,

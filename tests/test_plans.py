@@ -37,12 +37,12 @@ def small():
 
 
 def test_null_filter_reaches_the_scan(spark, small):
-    text = plan_text(jobs.silver_customers(spark, small))
+    text = plan_text(jobs.silver_customers.plan(spark, small))
     assert any("PushedFilters: [IsNotNull(customer_id)]" in b for b in scans(text, "landed_customers"))
 
 
 def test_gold_reads_only_the_columns_it_needs(spark, small):
-    text = plan_text(jobs.customer_ltv(spark, small))
+    text = plan_text(jobs.customer_ltv.plan(spark, small))
     sales_scans = scans(text, "landed_sales")
     assert sales_scans
     for b in sales_scans:
@@ -52,11 +52,11 @@ def test_gold_reads_only_the_columns_it_needs(spark, small):
 
 
 def test_current_orders_shuffle_once(spark, small):
-    assert tree(plan_text(jobs.orders_current(spark, small))).count("Exchange") == 1
+    assert tree(plan_text(jobs.orders_current.plan(spark, small))).count("Exchange") == 1
 
 
 def test_top_customers_is_a_top_k(spark, small):
-    assert "TakeOrderedAndProject" in tree(plan_text(jobs.high_value_customers(spark, small)))
+    assert "TakeOrderedAndProject" in tree(plan_text(jobs.high_value_customers.plan(spark, small)))
 
 
 PLAN_JOBS = [
