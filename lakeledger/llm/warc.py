@@ -61,7 +61,11 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, min_bytes: int
     first = shared.groupBy("digest", "bytes").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     first = first.filter("n > 1").drop("n").checkpoint()
     revisits = shared.join(first, ["digest", "bytes"]).filter("page_id <> first").checkpoint()
-    stored = pages.repartition(files, "page_id", "digest").join(revisits, ["page_id", "digest"], "left_anti")
+    # Both sides are dealt alike, so payloads are shuffled once, straight into their files. An anti join would
+    # be moved below the repartitioning and shuffle them twice.
+    key = ["page_id", "digest"]
+    seen = revisits.select(*key, "first").repartition(files, *key)
+    stored = pages.repartition(files, *key).join(seen, key, "left").filter("first is null")
     refers = F.concat(F.lit(f"\r\nWARC-Profile: {PROFILE}\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))
     records = stored.select(_record("response", captured_at).alias("value")).union(
         revisits.select(_record("revisit", captured_at, refers).alias("value")))
