@@ -244,6 +244,11 @@ def price_quantiles_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_quantiles_by_product(orders_current.plan(spark, folder))
 
 
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products are bought by the same customers."""
+    return analytics.product_affinity(orders_current.plan(spark, folder))
+
+
 def coupon_usage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, cancellations, mean price and dates per coupon code."""
     return analytics.coupon_usage_summary(orders_current.plan(spark, folder))
@@ -352,6 +357,11 @@ def sale_amount_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sale_amount_check(read_landed(spark, folder, "sales"))
 
 
+def landing_file_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours until each table's last arrival per load date."""
+    return quality.landing_file_freshness(read_manifest(spark, folder))
+
+
 def drop_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Tables, files and last arrival per load date."""
     return quality.drop_completeness(read_manifest(spark, folder))

@@ -444,6 +444,30 @@ def order_fulfilment_times(landed_orders: DataFrame) -> DataFrame:
     )
 
 
+def product_affinity(orders: DataFrame) -> DataFrame:
+    """Per ordered pair of products: customers who bought both, and how much likelier buyers of one buy the other.
+
+    Cancelled orders don't count. Customers are reduced to the set of products they bought and equal sets are
+    counted first, so pairs are formed per distinct set and not per customer.
+    """
+    bought = orders.filter(
+        F.col("customer_id").isNotNull() & F.col("product").isNotNull()
+        & F.coalesce(F.col("order_status") != "CANCELLED", F.lit(True))
+    )
+    baskets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    baskets = baskets.groupBy("products").agg(F.count("*").alias("n")).checkpoint()
+    total = baskets.select(F.sum("n")).scalar()
+    buyers = baskets.select(F.explode("products").alias("product"), "n").groupBy("product").agg(F.sum("n").alias("customers"))
+    pairs = baskets.select("products", F.explode("products").alias("product"), "n").select(
+        "product", F.explode("products").alias("other_product"), "n").filter("product <> other_product")
+    both = pairs.groupBy("product", "other_product").agg(F.sum("n").alias("both"))
+    other = buyers.select(F.col("product").alias("other_product"), F.col("customers").alias("_other"))
+    confidence = F.col("both") / F.col("customers")
+    return both.join(buyers, "product").join(other, "other_product").select(
+        "product", "other_product", "customers", "both", confidence.alias("confidence"),
+        (confidence / (F.col("_other") / total)).alias("lift"))
+
+
 def customer_churn_flags(curated: DataFrame, inactive_days: int = 90) -> DataFrame:
     """Per customer number: last net sale, days since it, lifetime net revenue and a churn flag.
 
@@ -621,6 +645,17 @@ SELECT trim(coupon_code, ' ') AS code, count(*) AS orders,
 FROM orders_current WHERE coupon_code IS NOT NULL AND trim(coupon_code, ' ') <> '' GROUP BY 1
 """)
 
+PRODUCT_AFFINITY_SQL = with_current("""
+, b AS (SELECT DISTINCT customer_id, product FROM orders_current
+        WHERE customer_id IS NOT NULL AND product IS NOT NULL AND order_status IS DISTINCT FROM 'CANCELLED'),
+c AS (SELECT product, count(*) AS customers FROM b GROUP BY 1)
+SELECT x.product, y.product AS other_product, any_value(c.customers) AS customers, count(*) AS both,
+       count(*) / any_value(c.customers) AS confidence,
+       count(*) / any_value(c.customers) / (any_value(o.customers) / (SELECT count(DISTINCT customer_id) FROM b)) AS lift
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product <> y.product
+JOIN c ON c.product = x.product JOIN c o ON o.product = y.product GROUP BY 1, 2
+""")
+
 ORDERS_BEFORE_SIGNUP_SQL = with_current("""
 , one AS (SELECT customer_id, any_value(signup_date) AS signup_date FROM customers_current
           GROUP BY customer_id HAVING count(*) = 1)

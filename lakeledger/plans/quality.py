@@ -212,6 +212,15 @@ def late_arrival_profile(landed: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def landing_file_freshness(manifest: DataFrame, late_hours: int = 24) -> DataFrame:
+    """Hours from the start of a load date to a table's last arrival for it, and whether a run on that date misses it."""
+    drops = manifest.groupBy("table_name", "load_date").agg(
+        F.count_distinct("source_file").alias("files"), F.max("landed_at").alias("last_landed_at"))
+    micros = F.unix_micros("last_landed_at") - F.unix_micros(F.to_timestamp("load_date", "yyyy-MM-dd"))
+    hours = micros / 3_600_000_000
+    return drops.withColumn("hours", hours).withColumn("late", F.col("hours") >= late_hours)
+
+
 def orphan_sales(landed_sales: DataFrame, landed_orders: DataFrame) -> DataFrame:
     """Sales whose order id is NULL or names no landed order."""
     pairs = landed_sales.groupBy("sale_id", "order_id").agg(F.min("load_date").alias("first_load_date"))
@@ -573,6 +582,12 @@ c AS (
 SELECT source_file, line_no, "check", sale_id, difference FROM c WHERE bad
 """
 
+LANDING_FILE_FRESHNESS_SQL = """
+SELECT table_name, load_date, count(DISTINCT source_file) AS files, max(landed_at) AS last_landed_at,
+       (epoch_us(max(landed_at)) - epoch_us(CAST(load_date AS TIMESTAMP))) / 3600000000 AS hours, hours >= 24 AS late
+FROM drop_files GROUP BY table_name, load_date
+"""
+
 DROP_COMPLETENESS_SQL = """
 SELECT load_date, bool_or(table_name = 'customers') AS has_customers, bool_or(table_name = 'orders') AS has_orders,
        bool_or(table_name = 'sales') AS has_sales, count(*) AS files, max(landed_at) AS last_landed_at,
