@@ -1,10 +1,9 @@
 """Pick one winning row per key.
 
-``winner_per_key`` keeps, for each key, the row that is greatest (or least)
-under an ordering of columns. It is one aggregation with ``max_by`` /
-``min_by`` over a struct. Structs with text need a sort-based aggregation, so tasks sort their rows by key; then every map task pre-reduces its rows before the
-shuffle: a key that holds a third of all rows sends one row per task, not a
-third of the data, to its reducer.
+``winner_per_key`` keeps, for each key, the row that is greatest (or least) under an ordering of columns. It
+is one aggregation with ``max_by`` / ``min_by`` over a struct. Structs with text need a sort-based
+aggregation, so tasks sort their rows by key; then every map task pre-reduces its rows before the shuffle: a
+key that holds a third of all rows sends one row per task, not a third of the data, to its reducer.
 """
 
 from __future__ import annotations
