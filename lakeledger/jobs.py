@@ -30,6 +30,7 @@ from lakeledger.plans import (
     quality,
     refresh,
     silver,
+    star,
     synth,
 )
 from lakeledger.sources import csv_files
@@ -172,6 +173,14 @@ def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales facts with customer, product and calendar dimensions, resolved through their keys."""
+    store = run_store(spark, "star")
+    star.build_star(store, curated_sales.plan(spark, folder), orders_current.plan(spark, folder),
+                    current.customer_history(read_landed(spark, folder, "customers")))
+    return star.read_star(store)
+
+
 # -- analytics ---------------------------------------------------------------
 
 def net_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,6 +537,16 @@ def streaming_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.read_daily_orders(store)
 
 
+def streaming_order_sale_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams landed sales and orders together and matches those that land within a week of each other."""
+    store, cp = _stream_run(spark, "sale-match")
+    read = lambda table: stream_sources.landed_stream(spark, stream_sources.table_path(folder, f"landed_{table}"), table)
+    sales, matches = f"{store.root}/matched_sales", f"{store.root}/sale_matches"
+    stream_jobs.start_sale_dedup(read("sales"), sales, f"{cp}-sales").awaitTermination()
+    stream_jobs.start_sale_match(read("sales"), read("orders"), matches, cp).awaitTermination()
+    return stream_jobs.read_sale_match(spark, sales, matches)
+
+
 def landing_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the file manifest into hourly arrival counts per table."""
     store, cp = _stream_run(spark, "arrivals")
