@@ -23,7 +23,7 @@ PREFIX_BYTES = (4, 6, 8)
 VOCABULARY = 128  # features per category, those that tell most
 FOLDS = 3
 PENALTY = 1e-3
-THRESHOLD = 0.5
+THRESHOLD = 0.25  # toxic texts are rare and the penalty shrinks weights, so probabilities lean low
 FEATURE_BITS = 22
 
 
