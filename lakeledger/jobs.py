@@ -40,6 +40,7 @@ from lakeledger.sources.landed import TABLES, read_landed, read_manifest
 from lakeledger.sources.store import TableStore, checkpoint_root
 
 STORE_SETTING = "spark.lakeledger.store"
+FORMAT_SETTING = "spark.lakeledger.format"
 
 
 def landed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -57,7 +58,8 @@ def run_store(spark: SparkSession, name: str) -> TableStore:
 
     With the setting, tables outlive the session: later runs find them, load only what is new and resume what was stopped.
     """
-    return TableStore(spark, spark.conf.get(STORE_SETTING, None) or scratch_folder(spark, name))
+    root = spark.conf.get(STORE_SETTING, None) or scratch_folder(spark, name)
+    return TableStore(spark, root, spark.conf.get(FORMAT_SETTING, "parquet"))
 
 
 def stored(layer: str, table: str, newest: tuple[str, ...] = ()):
@@ -427,6 +429,17 @@ def bronze_from_csv(spark: SparkSession, folder: str, load_date: str | None = No
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
+def lakehouse_from_csv(spark: SparkSession, folder: str, load_date: str | None = None) -> DataFrame:
+    """Adds one date's CSV drops, today's by default, to the stored bronze history and rebuilds silver and gold.
+
+    If a table has no drop for the date, the stored tables stay as they were.
+    """
+    day = load_date or datetime.date.today().isoformat()
+    drops = {t: csv_files.read_landings(spark, folder, t, [day]) for t in TABLES}
+    report = refresh.lakehouse_refresh(run_store(spark, "lakehouse-csv"), drops)
+    return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
+
+
 def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots all three tables for the latest date on which all three landed."""
     land = landed(spark, folder)
@@ -550,9 +563,11 @@ def streaming_order_sale_match(spark: SparkSession, folder: str) -> DataFrame:
 def landing_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the file manifest into hourly arrival counts per table."""
     store, cp = _stream_run(spark, "arrivals")
-    stream = stream_sources.manifest_stream(spark, stream_sources.table_path(folder, "drop_files"))
-    stream_jobs.start_arrivals_hourly(stream, store, cp).awaitTermination()
-    return stream_jobs.read_arrivals_hourly(store)
+    manifest = stream_sources.manifest_stream(spark, stream_sources.table_path(folder, "drop_files"))
+    windows, first = f"{store.root}/arrival_windows", f"{store.root}/first_landings"
+    stream_jobs.start_first_landings(manifest, first, f"{cp}-first").awaitTermination()
+    stream_jobs.start_arrivals_hourly(manifest, windows, cp).awaitTermination()
+    return stream_jobs.read_arrivals_hourly(spark, windows, first)
 
 
 # -- approximate statistics --------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Versioned Parquet tables with an append-only commit log.
+"""Versioned tables with an append-only commit log.
 
 A replaced table is written to a fresh version folder; only after the write
 succeeds is a row appended to the commit log, and readers take the newest
@@ -68,10 +68,15 @@ def new_version() -> str:
 
 
 class TableStore:
-    """Layered tables under ``root``: ``<root>/<layer>/<table>/<version>``."""
+    """Layered tables under ``root``: ``<root>/<layer>/<table>/<version>``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``file_format`` is any columnar format that Spark reads and writes, such as ``parquet`` or ``orc``. Give a store the same one
+    each time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
+        self.file_format = file_format
         self.root = root.rstrip("/")
         # Commit log rows read once per store and kept up to date by this
         # store's own commits; one store is the single writer of its tables.
@@ -131,8 +136,11 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path).count()
+        writer.format(self.file_format).save(path)
+        return self._load(path).count()
+
+    def _load(self, *paths: str) -> DataFrame:
+        return self.spark.read.format(self.file_format).option("mergeSchema", len(paths) > 1).load(list(paths))
 
     def stage(self, df: DataFrame, layer: str, table: str,
               partition_by: list[str] | None = None, kind: str = "replace") -> Staged:
@@ -142,7 +150,7 @@ class TableStore:
         return Staged(layer, table, version, path, self._write(df, path, partition_by), kind)
 
     def read_staged(self, staged: Staged) -> DataFrame:
-        return self.spark.read.parquet(staged.path)
+        return self._load(staged.path)
 
     def commit_staged(self, staged: list[Staged], run_id: str | None = None, note: str | None = None) -> None:
         """Makes several staged versions current in one log append (all or none)."""
@@ -170,12 +178,9 @@ class TableStore:
         replaces = [c for c in commits if c.kind == "replace"]
         base = self.table_path(layer, table)
         if replaces and replaces[-1] is commits[-1]:
-            return self.spark.read.parquet(f"{base}/v={replaces[-1].version}")
+            return self._load(f"{base}/v={replaces[-1].version}")
         batches = [c.version for c in commits if c.kind == "append"]
-        return (
-            self.spark.read.option("mergeSchema", "true")
-            .parquet(*[f"{base}/batch={b}" for b in batches])
-        )
+        return self._load(*[f"{base}/batch={b}" for b in batches])
 
     # -- append tables ------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str,
