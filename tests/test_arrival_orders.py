@@ -26,7 +26,10 @@ def arrivals(df):
 
 @pytest.fixture(scope="module")
 def landed(spark):
-    return {t: read_landed(spark, folder("sf0.001"), t).cache() for t in TABLES}
+    tables = {t: read_landed(spark, folder("sf0.001"), t).cache() for t in TABLES}
+    yield tables
+    for df in tables.values():
+        df.unpersist()  # else later plans over the same files would read the cache
 
 
 def test_merges_take_late_and_split_files(spark, landed, scratch):
