@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.llm.tables import stored
+from lakeledger.llm.tables import kept_rows, stored
 
 WHITESPACE = " \t\n\x0b\f\r"
 BLOCK_CHARS = 4096
@@ -115,14 +115,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keeps one row of each group of equal texts, with all columns.
 
-    Rows that repeat both doc_id and text leave one of them.
+    Rows that repeat both doc_id and text leave one of them. Rows without doc_id, or with the same one, are
+    told apart by their texts.
     """
-    found = exact_duplicates(docs, doc_id, text).distinct().checkpoint()
-    dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias(doc_id)).distinct()
-    repeated = found.filter("kept and repeats > 1").select(F.col("doc_id").alias(doc_id))
-    rest = docs.join(dropped, docs[doc_id].eqNullSafe(dropped[doc_id]), "left_anti")
-    if repeated.isEmpty():
-        return rest
-    same = docs[doc_id].eqNullSafe(repeated[doc_id])
-    return rest.join(repeated, same, "left_anti").unionByName(
-        rest.join(repeated, same, "left_semi").dropDuplicates([doc_id]))
+    found = exact_duplicates(docs, doc_id, text).distinct().withColumnRenamed("text_sha256", "mark").checkpoint()
+    return kept_rows(docs, doc_id, F.sha2(normalised(F.col(text)), 256), found)

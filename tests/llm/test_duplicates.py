@@ -56,6 +56,12 @@ def test_without_copies_keeps_one_row_each_and_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 6]
 
 
+def test_without_copies_tells_missing_and_repeated_ids_apart_by_text(spark):
+    docs = frame(spark, [(None, "x"), (5, "x"), (None, "unique"), (None, "twice"), (None, "tw ice"), (7, "p"), (7, "p"), (7, "q"), (8, "q")])
+    kept = sorted(((r.doc_id, r.text.replace(" ", "")) for r in exact_dedup.without_copies(docs).collect()), key=str)
+    assert kept == [(5, "x"), (7, "p"), (7, "q"), (None, "twice"), (None, "unique")]
+
+
 def test_empty_table(spark):
     none = frame(spark, [(1, "a")]).limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
