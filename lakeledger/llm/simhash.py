@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.tables import kept_rows
 from lakeledger.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -187,6 +188,21 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     return placed.groupBy("side", "pair", "flip").applyInArrow(walk, "fp long, key long")
 
 
+def _groups(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and fingerprint ``fp``, and for each ``fp`` the ``first`` row of its group.
+
+    The first row has the smallest doc_id, then the smallest fingerprint; a missing doc_id comes last.
+    """
+    marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle).alias("fp")).checkpoint()
+    ids = marked.groupBy("fp").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    links = linked_fingerprints(ids.select("fp"), max_bits).checkpoint()
+    groups = connected_components(links, "fp", "key")
+    named = ids.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    first = named.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "fp")).alias("first"))
+    return marked, named.join(first, "component").select("fp", "first").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups texts whose fingerprints are linked, directly or through others.
@@ -196,22 +212,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     zero and are linked like any other. Rows with a NULL doc_id take part in the links, but
     never name a group unless it has no other id. An empty table gives an empty result.
     """
-    marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle).alias("fp")).checkpoint()
-    first = marked.groupBy("fp").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    links = linked_fingerprints(first.select("fp"), max_bits).checkpoint()
-    groups = connected_components(links, "fp", "key")
-    named = first.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    component = named.join(smallest, "component").select("fp", "component_id").checkpoint()
-    return marked.join(component, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    marked, groups = _groups(docs, doc_id, text, shingle, max_bits)
+    return marked.join(groups, "fp").select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keeps the row with the smallest doc_id of each group of near duplicates.
+    """Keeps one row of each group of near duplicates: that with the smallest doc_id.
 
-    Returns the rows and columns of ``docs``. Rows without a doc_id stay.
+    Returns the rows and columns of ``docs``. A group without any doc_id keeps one row, too. Rows with the same
+    doc_id are told apart by their fingerprints.
     """
-    found = near_duplicates(docs, doc_id, text)
-    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    marked, groups = _groups(docs, doc_id, text, SHINGLE_WORDS, MAX_BITS)
+    pairs = marked.groupBy("doc_id", "fp").agg(F.count("*").alias("repeats"))
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("fp") == F.col("first.fp"))
+    found = pairs.join(groups, "fp").select("doc_id", F.col("fp").alias("mark"), "repeats", kept.alias("kept")).checkpoint()
+    return kept_rows(docs, doc_id, fingerprints(F.col(text)), found)

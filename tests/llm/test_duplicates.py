@@ -121,3 +121,12 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert found == {i: (f"{prints[i]:016x}", component[i]) for i in prints}
     kept = simhash.one_per_group(frame(spark, rows))
     assert {x.doc_id for x in kept.collect()} == set(component.values())
+
+
+def test_one_per_group_tells_missing_and_repeated_ids_apart_by_text(spark):
+    # Equal words with other spaces have equal fingerprints, so they are near copies.
+    a, b, c, d = "one two three four", "red green blue black", "north south east west", "some quite other words"
+    rows = [(1, a), (2, a + " "), (2, b), (None, a), (None, c), (None, c + " "), (None, d), (3, d), (4, "alone"), (4, "alone")]
+    kept = simhash.one_per_group(frame(spark, rows))
+    assert kept.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
+    assert sorted(((r.doc_id, r.text.strip()) for r in kept.collect()), key=str) == [(1, a), (2, b), (3, d), (4, "alone"), (None, c)]
