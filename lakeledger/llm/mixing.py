@@ -1,81 +1,62 @@
-"""Mixing sources to target weights by proportionate-fair scheduling.
+"""Mixing sources to target weights, each row's place computed on its own.
 
-Each source's rows are shuffled and cut into blocks. The j-th block of a source with weight w
-(a share of all slots) may be placed from slot ``floor(j / w)`` on and must be placed before
-``ceil((j + 1) / w)``. Taking the released block with the earliest deadline in every slot keeps each source
-within less than one block of its target at any point of the mixture.
+Each source's rows are shuffled. The sources are the leaves of a binary tree whose nodes halve the weight below them.
+At each node the places are dealt to its two sides in proportion to their weights, as evenly as whole rows allow: of the
+first n places the left side has ``n * left / both``, rounded. So a row's place follows from its rank within its source and
+the weights on the way up to the root, however many sources and rows there are.
 
-With whole-number weights the schedule repeats after as many slots as the weights add up to. So only one
-period is scheduled in the calling process, however long the mixture is, and Spark computes every block's
-slot from it. When a source runs out, the others go on with their weights among themselves: no row is dropped or repeated.
+A node rounds by half a row at most, and only a share of that reaches the sources below, so each source stays within two
+rows of its exact target at any point of the mixture. When a source runs out, its places stay empty and the others go on
+with their weights among themselves: no row is dropped or repeated.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PARTS = 1000  # weights are rounded to so many parts; also the period of the schedule
-BLOCK_ROWS = 16
+PARTS = 1 << 50  # whole parts that stand for all weights: exact to a row over 10^15 rows
+LAST_PLACE = 1 << 60
 TEMPERATURE = 0.5  # default weights: row counts to this power
 BUCKETS = 1 << 14  # of the shuffle order, ranked apart from each other
 
-PHASES = "array<struct<first: bigint, blocks: bigint, start: bigint, period: bigint, offsets: array<bigint>>>"
-
-
-def whole_weights(weights: dict[str, float], parts: int = PARTS) -> dict[str, int]:
-    """Weights as whole parts that add up to about ``parts``; every source gets one part at least."""
-    total = sum(weights.values())
-    return {s: max(1, round(parts * w / total)) for s, w in weights.items()}
-
+PATH = "array<struct<both: bigint, own: bigint, left: int>>"
+# The place at a node of the row that has place p on one of its sides.
+PLACE = "aggregate(path, at, (p, n) -> ((2 * cast(p as decimal(19, 0)) + 1) * n.both - n.left) div (2 * n.own))"
 
-def earliest_deadline_first(weights: dict[str, int]) -> list[str]:
-    """The source placed in each slot of one period."""
-    period = sum(weights.values())
-    placed = dict.fromkeys(weights, 0)
-    order = []
-    for slot in range(period):
-        released = [s for s, w in weights.items() if placed[s] < w and placed[s] * period // w <= slot]
-        source = min(released, key=lambda s: (-(-(placed[s] + 1) * period // weights[s]), str(s)))
-        placed[source] += 1
-        order.append(source)
-    return order
 
+def paths(rows: dict[str, int], weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """The nodes from each source up to the root: weight of both sides, weight of the source's side, 1 if that is the left.
 
-def schedule(blocks: dict[str, int], weights: dict[str, int]) -> dict[str, list[tuple]]:
-    """Where each source's blocks go: phases of (first block, blocks, first slot, period, slots in the period)."""
-    left = {s: n for s, n in blocks.items() if n}
-    phases: dict[str, list[tuple]] = {s: [] for s in left}
-    slot = 0
-
-    def place(order: list[str], periods: int) -> None:
-        nonlocal slot
-        for s in left:
-            offsets = [i for i, x in enumerate(order) if x == s]
-            if offsets:
-                phases[s].append((blocks[s] - left[s], periods * len(offsets), slot, len(order), offsets))
-                left[s] -= periods * len(offsets)
-        slot += periods * len(order)
-
-    while left:
-        order = earliest_deadline_first({s: weights[s] for s in left})
-        periods = min(n // weights[s] for s, n in left.items())
-        if periods:
-            place(order, periods)
-        if all(left.values()):  # the part of a period until the first source runs out
-            rest = dict(left)
-            for end, s in enumerate(order, 1):
-                rest[s] -= 1
-                if not rest[s]:
-                    break
-            place(order[:end], 1)
-        left = {s: n for s, n in left.items() if n}
-    return phases
+    Sources that run out at about the same time are neighbours, so that those left over are whole branches.
+    """
+    total = sum(weights.values()) or 1
+    # A weight near zero counts as much as keeps the source's last place a valid number.
+    parts = {s: max(1, round(PARTS * (weights[s] / total)), n * PARTS // LAST_PLACE) for s, n in rows.items()}
+    order = sorted(rows, key=lambda s: (rows[s] / parts[s], str(s)))
+    sums = [0, *accumulate(parts[s] for s in order)]
+    found, nodes = {}, [(0, len(order), [])] if order else []
+    while nodes:
+        low, high, path = nodes.pop()
+        if high - low == 1:
+            found[order[low]] = path
+            continue
+        middle = (sums[low] + sums[high]) / 2
+        cut = min(max(bisect_left(sums, middle, low, high), low + 1), high - 1)
+        if cut - 1 > low and middle - sums[cut - 1] < sums[cut] - middle:
+            cut -= 1
+        both = sums[high] - sums[low]
+        nodes.append((low, cut, [(both, sums[cut] - sums[low], 1), *path]))
+        nodes.append((cut, high, [(both, sums[high] - sums[cut], 0), *path]))
+    return found
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", key: str = "doc_id",
-          block_rows: int = BLOCK_ROWS, seed: int = 0, position: str = "mix_position") -> DataFrame:
-    """Adds each row's place in the mixture as column ``position`` (unique, with gaps behind short blocks).
+          seed: int = 0, position: str = "mix_position") -> DataFrame:
+    """Adds each row's place in the mixture as column ``position`` (unique, with gaps once a source has run out).
 
     ``weights`` maps sources to target weights; by default a source weighs its row count to the power
     ``TEMPERATURE``, and a source that is missing from ``weights`` as much as the lightest. NULL is a source of
@@ -91,9 +72,8 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source: str
     if weights is None:
         weights = {s: n**TEMPERATURE for s, n in totals.items()}
     lightest = min(weights.values(), default=1)
-    parts = whole_weights({s: weights.get(s, lightest) for s in totals}) if totals else {}
-    plan = schedule({s: -(-n // block_rows) for s, n in totals.items()}, parts)
-    phases = F.broadcast(spark.createDataFrame(list(plan.items()), f"source string, phases {PHASES}"))
+    plan = paths(totals, {s: weights.get(s, lightest) for s in totals})
+    ways = F.broadcast(spark.createDataFrame(list(plan.items()), f"source string, path {PATH}"))
 
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("source", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -101,10 +81,5 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source: str
     ranked = rows.withColumn("rank", F.row_number().over(within)).alias("r").join(
         offsets.alias("o"), F.col("r.source").eqNullSafe(F.col("o.source")) & (F.col("r.bucket") == F.col("o.bucket")))
     ranked = ranked.select("row", F.col("r.source").alias("source"), (F.col("before") + F.col("rank") - 1).alias("at"))
-    ranked = ranked.withColumn("block", F.floor(F.col("at") / block_rows))
-    placed = ranked.join(phases.alias("p"), ranked["source"].eqNullSafe(F.col("p.source"))).withColumn(
-        "phase", F.filter("phases", lambda p: (F.col("block") >= p.first) & (F.col("block") < p.first + p.blocks))[0])
-    done = F.col("block") - F.col("phase.first")
-    share = F.size("phase.offsets")
-    slot = F.col("phase.start") + F.floor(done / share) * F.col("phase.period") + F.get("phase.offsets", (done % share).cast("int"))
-    return placed.select("row.*", (slot * block_rows + F.col("at") % block_rows).alias(position))
+    placed = ranked.join(ways.alias("w"), ranked["source"].eqNullSafe(F.col("w.source")))
+    return placed.select("row.*", F.expr(PLACE).alias(position))
