@@ -2,8 +2,8 @@
 
 A mask looks at some of a few successive words and ignores the others, so its hash survives
 substitutions at the ignored places. The masks' hashes of all benchmark items are looked up at every word of every
-text. Around each hit, text and item are laid over each other and the equal words counted: a passage
-counts as found if enough of the item's words stand at their places.
+text. Around each hit, text and item are laid over each other and the equal words counted: an item
+counts as found if enough words of it, or of a short stretch of it, stand at their places.
 
 Benchmark items are read in blocks of bounded size, each of which goes to all tasks; the texts are never shuffled. So
 neither the size of the benchmark nor the number of copies of a passage matters to memory.
@@ -23,6 +23,8 @@ from lakeledger.llm.tokens import Words, mixed, pieces
 MASKS = ("11111", "1101011", "11001011", "101010101")
 SIMILARITY = 0.8
 WINDOW = 50  # words of a long item of which so many successive ones must be found
+STRETCH = 13  # successive words of any item that tell a leak by themselves
+SHIFTS = (-2, -1, 1, 2)  # words inserted into or missing from the middle of an item
 MIN_WORDS = 8  # shorter items are too common to tell a leak
 BLOCK_CHARS = 16 << 20  # benchmark text looked up in one pass over the texts
 FILTER_BITS = 22
@@ -74,22 +76,41 @@ class Index:
         """Yields (row, item, equal words, similarity) for every item found in a text."""
         for item, start in self.candidates(words).tolist():
             wanted = self.items[item]
-            window = min(len(wanted), WINDOW)
-            low, high = max(0, -start), min(len(wanted), len(words) - start)
-            if high - low < threshold * window:
-                continue
-            equal = np.zeros(len(wanted), np.int64)
-            equal[low:high] = words[start + low:start + high] == wanted[low:high]
-            # Only words of one text count: that in which most of the overlap lies.
-            rows, counts = np.unique(row[start + low:start + high][equal[low:high] > 0], return_counts=True)
-            if not len(rows):
-                continue
-            own = rows[np.argmax(counts)]
-            equal[low:high] &= row[start + low:start + high] == own
-            sums = np.concatenate([[0], np.cumsum(equal)])
-            best = int((sums[window:] - sums[:-window]).max())
-            if best >= threshold * window:
-                yield int(own), item, int(sums[-1]), best / window
+
+            def laid(start: int, own: int | None = None) -> np.ndarray:
+                """Which of the item's words stand at their places, in one text or in any."""
+                equal = np.zeros(len(wanted), bool)
+                low, high = max(0, -start), max(0, min(len(wanted), len(words) - start))
+                if low < high:
+                    equal[low:high] = words[start + low:start + high] == wanted[low:high]
+                    if own is not None:
+                        equal[low:high] &= row[start + low:start + high] == own
+                return equal
+
+            for own in np.unique(row[start + np.flatnonzero(laid(start))]).tolist():
+                equal = laid(start, own)
+                similarity = agreement(equal, threshold)
+                # An inserted word leaves a whole stretch in longer items.
+                for shift in SHIFTS if similarity is None and len(wanted) < 2 * STRETCH else ():
+                    other = laid(start + shift, own)
+                    for joined in (spliced(equal, other), spliced(other, equal)):
+                        if similarity is None and (similarity := agreement(joined, threshold)) is not None:
+                            equal = joined
+                if similarity is not None:
+                    yield own, item, int(equal.sum()), similarity
+
+
+def agreement(equal: np.ndarray, threshold: float) -> float | None:
+    """Share of equal words over an item or its best ``WINDOW`` words; None if neither that nor any stretch suffices."""
+    sums = np.concatenate([[0], np.cumsum(equal)])
+    best = [(int((sums[size:] - sums[:-size]).max()), size) for size in (min(len(equal), WINDOW), min(len(equal), STRETCH))]
+    return best[0][0] / best[0][1] if any(n >= threshold * size for n, size in best) else None
+
+
+def spliced(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The start of one array and the end of another, cut where most words are equal."""
+    at = int(np.argmax(np.concatenate([[0], np.cumsum(first.astype(int) - second)])))
+    return np.concatenate([first[:at], second[at:]])
 
 
 def overlaps(text: F.Column, index: Index, threshold: float = SIMILARITY) -> F.Column:
@@ -125,7 +146,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """Every benchmark item found in every text: ``doc_id``, ``item_id``, ``equal_words``, ``similarity``.
 
     ``similarity`` is the share of equal words over the item, or over its best ``WINDOW`` successive words
-    if it is longer. Case and punctuation don't count. Items under ``MIN_WORDS`` words are never found, nor is
+    if it is longer. An item is found if that share reaches ``threshold``, or if the share over any ``STRETCH``
+    successive words does, so ``similarity`` is small where a text has only a part of an item. Case and punctuation don't count. Items under ``MIN_WORDS`` words are never found, nor is
     anything in NULL and empty texts. Repeated rows are reported each.
     """
     spark, result = docs.sparkSession, None

@@ -93,10 +93,10 @@ def test_decontamination_matches_brute_force(spark):
     for k, text in docs + [(999, None)]:
         words = (text or "").split()
         for i, item in enumerate(items[:4]):
-            size = min(len(item), decontamination.WINDOW)
-            windows = [(a, b) for a in range(len(item) - size + 1) for b in range(-size, len(words))]
-            if any(sum(0 <= b + j < len(words) and words[b + j] == item[a + j] for j in range(size)) >= 0.8 * size for a, b in windows):
-                want.add((k, i))
+            for size in {min(len(item), decontamination.WINDOW), min(len(item), decontamination.STRETCH)}:
+                windows = [(a, b) for a in range(len(item) - size + 1) for b in range(-size, len(words))]
+                if any(sum(0 <= b + j < len(words) and words[b + j] == item[a + j] for j in range(size)) >= 0.8 * size for a, b in windows):
+                    want.add((k, i))
     frame = spark.createDataFrame(docs + [(999, None)], "doc_id long, text string")
     bench = spark.createDataFrame([(i, ", ".join(x).upper()) for i, x in enumerate(items)] + [(9, None)], "item_id long, text string")
     for block_chars in (1 << 20, 300):  # one block of items, and several
@@ -104,3 +104,23 @@ def test_decontamination_matches_brute_force(spark):
         assert {(x.doc_id, x.item_id) for x in found} == want
     clean = decontamination.without_benchmark(frame, bench)
     assert {x.doc_id for x in clean.collect()} == ({k for k, _ in docs} | {999}) - {k for k, _ in want}
+
+
+def leaks(items: list[str], texts: list[str]) -> list[set[int]]:
+    """The items found in each text."""
+    index, found = decontamination.Index(items), [set() for _ in texts]
+    for part in pieces(pa.array(texts, pa.string())):
+        words = Words(*part)
+        for row, item, _, _ in index.overlaps(words.hashes(), words.row, decontamination.SIMILARITY):
+            found[row].add(item)
+    return found
+
+
+def test_parts_of_items_and_inserted_words_are_found():
+    sizes = (59, 500, 30, 40, 20, 10, 8)
+    items = [[f"w{n}x{i}" for i in range(n)] for n in sizes]
+    texts = [items[0][:39], items[1][200:239], items[2][7:], *(x[:len(x) // 2] + ["new"] + x[len(x) // 2:] for x in items[3:6]),
+             items[4][:9] + items[4][10:], items[0][:12] + ["end"], items[0][:30], items[0][30:]]
+    found = leaks([" ".join(x) for x in items], ["before " + " ".join(x) + " after" for x in texts])
+    assert found == [{0}, {1}, {2}, {3}, {4}, {5}, {4}, {0}, {0}, {0}]
+    assert leaks([" ".join(items[0])], [" ".join(items[0][:10])]) == [set()]
