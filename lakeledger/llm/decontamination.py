@@ -25,7 +25,8 @@ SIMILARITY = 0.8
 WINDOW = 50  # words of a long item of which so many successive ones must be found
 STRETCH = 13  # successive words of any item that tell a leak by themselves
 SHIFTS = (-2, -1, 1, 2)  # words inserted into or missing from the middle of an item
-MIN_WORDS = 8  # shorter items are too common to tell a leak
+MIN_WORDS = 8  # shorter items are found as exact copies only
+ALONE_WORDS = 2  # items of so few words stand in most texts, so they are found only where they are the whole text
 BLOCK_CHARS = 16 << 20  # benchmark text looked up in one pass over the texts
 FILTER_BITS = 22
 HIT = "struct<item: int, words: int, similarity: double>"
@@ -47,25 +48,32 @@ class Index:
     def __init__(self, texts: list[str]):
         self.items: list[np.ndarray] = []
         for text in texts:
-            parts = [Words(*p).hashes() for p in pieces(pa.array([text]), limit=1 << 30)]
+            parts = [Words(*p, characters=True).hashes() for p in pieces(pa.array([text]), limit=1 << 30)]
             self.items.append(np.concatenate(parts))
         self.seeds = []
-        for mask in MASKS:
-            found = [(mask_hashes(w, mask), i) for i, w in enumerate(self.items) if len(w) >= max(MIN_WORDS, len(mask))]
-            hashes = np.concatenate([h for h, _ in found]) if found else np.zeros(0, np.uint64)
+        # All words of a short item; and four in a row, which a word inserted into the middle of an item leaves.
+        short = [("1" * n, range(n, n + 1)) for n in range(1, MIN_WORDS)] + [("1111", range(MIN_WORDS, MIN_WORDS + 1))]
+        for mask, size in [(mask, range(max(MIN_WORDS, len(mask)), 1 << 62)) for mask in MASKS] + short:
+            found = [(mask_hashes(w, mask), i) for i, w in enumerate(self.items) if len(w) in size]
+            if not found:
+                continue
+            hashes = np.concatenate([h for h, _ in found])
             item = np.repeat([i for _, i in found], [len(h) for h, _ in found]).astype(np.int64)
-            at = np.concatenate([np.arange(len(h)) for h, _ in found]) if found else np.zeros(0, np.int64)
+            at = np.concatenate([np.arange(len(h)) for h, _ in found])
             order = np.argsort(hashes, kind="stable")
             there = np.zeros(1 << FILTER_BITS, bool)
             there[hashes >> np.uint64(64 - FILTER_BITS)] = True
             self.seeds.append((mask, hashes[order], item[order], at[order], there))
 
-    def candidates(self, words: np.ndarray) -> np.ndarray:
+    def candidates(self, words: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Distinct (item, offset of the item's first word in ``words``) pairs with a common seed."""
         found = [np.zeros((0, 2), np.int64)]
         for mask, hashes, item, at, there in self.seeds:
             h = mask_hashes(words, mask)
             places = np.flatnonzero(there[h >> np.uint64(64 - FILTER_BITS)])
+            if len(mask) <= ALONE_WORDS:
+                own = row[places]
+                places = places[np.searchsorted(row, own, "right") - np.searchsorted(row, own, "left") == len(mask)]
             low = np.searchsorted(hashes, h[places], "left")
             count = np.searchsorted(hashes, h[places], "right") - low
             hits = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -74,7 +82,7 @@ class Index:
 
     def overlaps(self, words: np.ndarray, row: np.ndarray, threshold: float):
         """Yields (row, item, equal words, similarity) for every item found in a text."""
-        for item, start in self.candidates(words).tolist():
+        for item, start in self.candidates(words, row).tolist():
             wanted = self.items[item]
 
             def laid(start: int, own: int | None = None) -> np.ndarray:
@@ -89,6 +97,10 @@ class Index:
 
             for own in np.unique(row[start + np.flatnonzero(laid(start))]).tolist():
                 equal = laid(start, own)
+                if len(wanted) < MIN_WORDS:
+                    if equal.all():
+                        yield own, item, len(wanted), 1.0
+                    continue
                 similarity = agreement(equal, threshold)
                 # An inserted word leaves a whole stretch in longer items.
                 for shift in SHIFTS if similarity is None and len(wanted) < 2 * STRETCH else ():
@@ -122,7 +134,7 @@ def overlaps(text: F.Column, index: Index, threshold: float = SIMILARITY) -> F.C
     def of(texts: pa.Array) -> pa.Array:
         found: list[dict] = [{} for _ in range(len(texts))]
         for part in pieces(texts, overlap=overlap):
-            words = Words(*part)
+            words = Words(*part, characters=True)
             for row, item, count, similarity in index.overlaps(words.hashes(), words.row, threshold):
                 found[row][item] = max(found[row].get(item, (0, 0)), (similarity, count))
         kind = pa.struct([("item", pa.int32()), ("words", pa.int32()), ("similarity", pa.float64())])
@@ -147,8 +159,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     ``similarity`` is the share of equal words over the item, or over its best ``WINDOW`` successive words
     if it is longer. An item is found if that share reaches ``threshold``, or if the share over any ``STRETCH``
-    successive words does, so ``similarity`` is small where a text has only a part of an item. Case and punctuation don't count. Items under ``MIN_WORDS`` words are never found, nor is
-    anything in NULL and empty texts. Repeated rows are reported each.
+    successive words does, so ``similarity`` is small where a text has only a part of an item. Case and punctuation don't count. Items under ``MIN_WORDS`` words are found
+    as exact copies; those of up to ``ALONE_WORDS`` words only where they are the whole text. In scripts without spaces each
+    character counts as a word. Nothing is found in NULL and empty texts. Repeated rows are reported each.
     """
     spark, result = docs.sparkSession, None
     for ids, index in benchmark_blocks(benchmark, item_id, item_text, block_chars):

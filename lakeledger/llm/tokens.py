@@ -2,13 +2,16 @@
 
 Text is cut into pieces of bounded size, so a task's memory does not grow with the
 longest text. A word is a maximal run of ASCII letters, digits and non-ASCII bytes;
-A-Z count as a-z. Each word has a 64-bit hash that depends on its bytes alone, and
+A-Z count as a-z. On request, words end at non-ASCII punctuation, too, and each character of a script
+that puts no spaces between words is a word. Each word has a 64-bit hash that depends on its bytes alone, and
 so does any part of a word.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,42 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+# Thai to Tibetan, Myanmar, Khmer, kana, Chinese characters and their marks.
+SPACELESS = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF),
+             (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF))
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """Kind of each character up to U+3FFFF: 0 separates words, 1 is part of a word, 2 is a word."""
+    kinds = np.fromiter((unicodedata.category(chr(c))[0] in "LMN" for c in range(0x40000)), np.uint8, 0x40000)
+    for low, high in SPACELESS:
+        kinds[low:high + 1] *= 2
+    return kinds
+
+
+def _characters(buffer: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Takes non-ASCII separators out of ``inside`` and returns where a character that is a word starts or has ended."""
+    cut = np.zeros(len(buffer) + 1, bool)
+    leads = np.flatnonzero(buffer >= 0xC0)
+    if not len(leads):
+        return cut
+    first = buffer[leads].astype(np.int64)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> size)
+    for k in (1, 2, 3):
+        following = buffer[np.minimum(leads + k, len(buffer) - 1)] & 0x3F
+        code = np.where(k < size, code << 6 | following, code)
+    kind = np.where(code < 0x40000, _kinds()[np.minimum(code, 0x3FFFF)], 0)
+    end = np.minimum(leads + size, len(buffer))
+    for k in range(4):
+        at = leads[(kind == 0) & (k < size)] + k
+        inside[at[at < len(buffer)]] = False
+    cut[leads[kind == 2]] = True
+    cut[end[kind == 2]] = True
+    return cut
+
+
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES, overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Cuts a text column into buffers of about ``limit`` bytes.
 
@@ -70,14 +109,18 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES, overlap: int = 0) -> Itera
 
 
 class Words:
-    """The words of one buffer: ``start`` and ``end`` byte positions and ``row`` per word."""
+    """The words of one buffer: ``start`` and ``end`` byte positions and ``row`` per word.
+
+    With ``characters``, non-ASCII punctuation separates words, and characters of scripts without spaces are words.
+    """
 
-    def __init__(self, rows: np.ndarray, starts: np.ndarray, buffer: np.ndarray):
+    def __init__(self, rows: np.ndarray, starts: np.ndarray, buffer: np.ndarray, characters: bool = False):
         self.buffer = LOWER[buffer]
-        inside = np.zeros(len(buffer) + 2, np.int8)
+        inside = np.zeros(len(buffer) + 2, bool)
         inside[1:-1] = IN_WORD[buffer]
-        edges = np.flatnonzero(np.diff(inside))
-        self.start, self.end = edges[::2], edges[1::2]
+        cut = _characters(buffer, inside[1:-1]) if characters else np.zeros(len(buffer) + 1, bool)
+        self.start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
+        self.end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
         self.row = rows[np.searchsorted(starts, self.start, side="right") - 1]
         n = len(buffer) + 1
         if len(_POWERS.get("up", ())) < n:

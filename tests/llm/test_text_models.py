@@ -110,7 +110,7 @@ def leaks(items: list[str], texts: list[str]) -> list[set[int]]:
     """The items found in each text."""
     index, found = decontamination.Index(items), [set() for _ in texts]
     for part in pieces(pa.array(texts, pa.string())):
-        words = Words(*part)
+        words = Words(*part, characters=True)
         for row, item, _, _ in index.overlaps(words.hashes(), words.row, decontamination.SIMILARITY):
             found[row].add(item)
     return found
@@ -124,3 +124,17 @@ def test_parts_of_items_and_inserted_words_are_found():
     found = leaks([" ".join(x) for x in items], ["before " + " ".join(x) + " after" for x in texts])
     assert found == [{0}, {1}, {2}, {3}, {4}, {5}, {4}, {0}, {0}, {0}]
     assert leaks([" ".join(items[0])], [" ".join(items[0][:10])]) == [set()]
+
+
+def test_short_items_and_scripts_without_spaces_are_found():
+    items = ["Who wrote Hamlet?", "Yes", "水在标准大气压下的沸点是多少摄氏度？", "น้ำเดือดที่กี่องศา", "空の色は何色？", "“Où est–il?”"]
+    texts = ["Question: who wrote Hamlet? Answer", "yes!", "yes and no", "问题：水在标准大气压下的沸点是多少摄氏度？一百度。", "ถามน้ำเดือดที่กี่องศาครับ",
+             "「空の色は何色」と聞いた", "Où est—il", "who wrote", "Hamlet", "空の色"]
+    assert leaks(items, texts) == [{0}, {1}, set(), {2}, {3}, {4}, {5}, set(), set(), set()]
+
+
+def test_characters_of_scripts_without_spaces_are_words():
+    for text, want in (("é1 中文x、ab", ["é1", "中", "文", "x", "ab"]), ("a😀b 𠀀𠀁", ["a", "b", "𠀀", "𠀁"]), ("中", ["中"]), ("“naïve”…", ["naïve"])):
+        [part] = pieces(pa.array([text]))
+        w = Words(*part, characters=True)
+        assert [w.buffer[a:b].tobytes().decode() for a, b in zip(w.start, w.end)] == want
