@@ -1,8 +1,9 @@
 """Licence statements in texts, by known sentences and ordered rules.
 
-A text is cut into sentences, each is normalised and mapped to the identifier of a known licence
-sentence. A rule is a sequence of identifiers; a licence is found where a text's
-known sentences contain that sequence in order, whatever stands between them. Everything happens within the row, so nothing is shuffled.
+A text is normalised, with a mark at every sentence end and line break. Known licence sentences are
+looked for between marks, wherever their own lines are broken, and mapped to identifiers. A rule is a sequence of identifiers; a licence is found where a text's
+known sentences contain that sequence in order, whatever stands between them.
+Sentences that meet a longer rule don't count for a shorter one that it contains. Everything happens within the row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of licence notices as they stand in files, by identifier.
+# Sentences of licence notices as they stand in files, by identifier. Behind "..." a sentence may have begun before.
 SENTENCES = {
     "apache-short": "Licensed under the Apache License, Version 2.0.",
     "apache-file": 'Licensed under the Apache License, Version 2.0 (the "License");',
@@ -26,6 +27,12 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "bsd-endorse": "... may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
+    "cc0-grant": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software:",
     "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -45,6 +52,12 @@ RULES = (
     ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("MPL-2.0", ("mpl-notice",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("CC0-1.0", ("cc0-grant",)),
     ("GPL-3.0-only", ("gpl3-short",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl3-terms")),
     ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
@@ -54,11 +67,36 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-work",)),
 )
 
-# A sentence ends behind a full stop or the like, at an empty line, or where a line break
-# precedes a capital letter, perhaps behind a comment sign.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=[^a-zA-Z\n]{0,8}[A-Z])"
+# Names that state a licence behind an opening such as "This project is licensed under the".
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "MIT": ["MIT License", "MIT"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "Unlicense": ["Unlicense"],
+}
+OPENING = r"(?:this [a-z]+ is )?(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?|spdx license identifier "
+
+for _short, _kind, _version in (("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"),
+                                ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")):
+    _id, _full, _number = f"{_short}-{_version}", f"GNU {_kind} Public License", _version.removesuffix(".0")
+    _terms = f"you can redistribute it and/or modify it under the terms of the {_full}"
+    NAMES[f"{_id}-only"] = [_id, *(f"{x}{v}{_number}" for x in (_full, _short, f"GNU {_short}") for v in (" version ", " v", "v"))]
+    NAMES[f"{_id}-or-later"] = [f"{_full}, version {_number} or later", f"{_full}, version {_number} or any later version"]
+    SENTENCES[f"{_id}-terms"] = f"{_terms} version {_number} as published by the Free Software Foundation."
+    RULES += ((f"{_id}-only", (f"{_id}-terms",)),)
+    if _id != "GPL-3.0":
+        SENTENCES[f"{_id}-later"] = f"{_terms} as published by the Free Software Foundation; either version {_number} of the License, or (at your option) any later version."
+        RULES += ((f"{_id}-or-later", (f"{_id}-later",)),)
+RULES += tuple((name, (f"named-{name}",)) for name in NAMES)
+
+# A sentence may begin and end at a full stop or the like, at a dash, or with a line.
+SENTENCE_END = r"(?<=[.!?:;])\s+|\s[-\u2013\u2014]+\s|[\r\n]+"
 # Every known sentence has one of these words.
-CUES = r"(?i)licen[sc]e|copyright|permission|redistribut|free software"
+CUES = r"(?i)licen[sc]e|copyright|permission|redistribut|free software|public domain"
 
 
 def plain(sentence: str) -> str:
@@ -66,15 +104,31 @@ def plain(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _plain(sentence: F.Column) -> F.Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-
-
 def known_sentences(text: F.Column, sentences: dict[str, str] = SENTENCES) -> F.Column:
     """Identifiers of the known sentences in a text, in order."""
-    ids = F.create_map(*(F.lit(x) for name, s in sentences.items() for x in (plain(s), name)))
-    cut = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUES))
-    return F.when(text.rlike(CUES), F.array_compact(F.transform(cut, lambda s: F.try_element_at(ids, _plain(s)))))
+    names = {plain(x): f"named-{name}" for name, called in NAMES.items() for x in (name, *called)}
+    ids = F.create_map(*(F.lit(x) for pair in ({plain(x): i for i, x in sentences.items()} | names).items() for x in pair))
+    anywhere = [plain(x) for x in sentences.values() if x.startswith("...")] or ["(?!)"]
+    whole = sorted((plain(x) for x in sentences.values() if not x.startswith("...")), key=len, reverse=True)
+    pattern = f"(?:(?<=[|] )(?:{'|'.join(whole)}|(?:{OPENING})(?:{'|'.join(names)}))|(?<= )(?:{'|'.join(anywhere)}))(?= [|])"
+    pattern = re.sub(r"(?<=[a-z0-9]) ", " (?:[|] )*", pattern)  # marks may stand between any two words
+    marked = F.concat(F.lit("|"), F.regexp_replace(F.replace(text, F.lit("|"), F.lit(" ")), SENTENCE_END, "|"), F.lit("|"))
+    marked = F.regexp_replace(F.regexp_replace(F.lower(marked), "[^a-z0-9|]+", " "), " ?[|][ |]*", " | ")
+    found = F.transform(F.regexp_extract_all(marked, F.lit(pattern), F.lit(0)), lambda s: F.replace(s, F.lit("| "), F.lit("")))
+    named = lambda s: F.coalesce(F.try_element_at(ids, s), F.try_element_at(ids, F.regexp_replace(s, f"^(?:{OPENING})", "")))
+    return F.when(text.rlike(CUES), F.array_compact(F.transform(found, named)))
+
+
+def contains(longer: tuple[str, ...], shorter: tuple[str, ...]) -> bool:
+    """Whether a rule has all sentences of another in order, and more."""
+    rest = iter(longer)
+    return len(longer) > len(shorter) and all(i in rest for i in shorter)
+
+
+def notice(ids: tuple[str, ...]) -> str:
+    """Pattern of a rule's sentences in a line of identifiers, without a second beginning among them."""
+    first, *others = (re.escape(f"|{i}|") for i in ids)
+    return first + "".join(f"(?:(?!{first}).)*?{i}" for i in others)
 
 
 def licensed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sentences: dict[str, str] = SENTENCES,
@@ -89,6 +143,12 @@ def licensed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", senten
     found = found.filter(F.size("sentences") > 0)
     # Sentence names have no "|", so a pattern with gaps finds the sequences.
     line = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))
-    names = [F.when(line.like("".join(f"%|{i}|" for i in ids) + "%"), F.lit(name)) for name, ids in rules]
+    names = []
+    for name, ids in rules:
+        rest = line
+        for other, longer in rules:
+            if other != name and contains(longer, ids):
+                rest = F.regexp_replace(rest, notice(longer), "")
+        names.append(F.when(rest.like("".join(f"%|{i}|" for i in ids) + "%"), F.lit(name)))
     licenses = F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))
     return found.select("doc_id", licenses.alias("licenses"), "sentences").filter(F.size("licenses") > 0)
