@@ -11,16 +11,20 @@ a backslash (``#\#``, ``<\/turn>``; a backslash is doubled), so the rendered tex
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TURN = re.compile(r"### ((?:\\.|[^\\:])*): (.*?)</turn>\n", re.S)
-RENDERED = "struct<formatted: string, loss: array<struct<start: bigint, end: bigint>>>"
+RENDERED = "formatted string, loss array<struct<start: bigint, end: bigint>>"
+ROWS = 256  # events turned into Python objects at once
+OUTPUT_CHARS = 1 << 22  # rendered text returned at once, give or take a conversation
 
 
-def fold(events: list[dict]) -> list[tuple[str, str]]:
+def fold(events: Iterable[dict]) -> list[tuple[str, str]]:
     """Final (role, text) messages after a conversation's events, given in order.
 
     ``message`` starts a message; ``delta`` adds to the text of the message it names, ``edit`` replaces it. ``regenerate`` empties
@@ -76,15 +80,36 @@ def formatted_conversations(events: DataFrame) -> DataFrame:
 
     ``events`` has conv_id, seq, message (id of the message an event belongs to; NULL: its own), kind, role and
     text. Events with equal seq are taken in the order of the other columns, NULLs first; NULL role and text
-    count as empty. Rows without conv_id form one conversation. A conversation's text must fit into one row, so its events do, too.
+    count as empty. Rows without conv_id form one conversation. Events are sorted and folded as a stream, so only a
+    conversation's final messages must fit into memory, however many events led to them.
     """
-    event = F.struct("seq", "message", "kind", "role", "text")
-    logs = events.groupBy("conv_id").agg(F.sort_array(F.collect_list(event)).alias("events"))
-
-    @F.arrow_udf(RENDERED)
-    def rendered(logs: pa.Array) -> pa.Array:
-        found = [render(fold(x.as_py())) for x in logs]
-        spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], spans)], ["formatted", "loss"])
-
-    return logs.select("conv_id", rendered("events").alias("r")).select("conv_id", "r.*")
+    columns = ["conv_id", "seq", "message", "kind", "role", "text"]
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = None
+
+        def rows() -> Iterator[dict]:
+            nonlocal kind
+            for batch in batches:
+                kind = batch.schema.field("conv_id").type
+                for at in range(0, batch.num_rows, ROWS):
+                    yield from batch.slice(at, ROWS).to_pylist()
+
+        def together(found: list[tuple]) -> pa.RecordBatch:
+            ids, texts, loss = zip(*found)
+            return pa.RecordBatch.from_arrays([pa.array(ids, kind), pa.array(texts, pa.string()), pa.array(loss, spans)],
+                                              ["conv_id", "formatted", "loss"])
+
+        found, size = [], 0
+        for conv_id, log in groupby(rows(), key=lambda e: e["conv_id"]):
+            found.append((conv_id, *render(fold(log))))
+            size += len(found[-1][1])
+            if size >= OUTPUT_CHARS:
+                yield together(found)
+                found, size = [], 0
+        if found:
+            yield together(found)
+
+    schema = StructType([events.schema["conv_id"], *StructType.fromDDL(RENDERED)])
+    return events.select(columns).repartition("conv_id").sortWithinPartitions(*columns).mapInArrow(rendered, schema)
