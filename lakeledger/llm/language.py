@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.sampling import bounded_sample
 from lakeledger.llm.tokens import LETTER, Words, pieces
 
 TRAINING_ROWS = 2000
 TRAINING_CHARS = 20_000  # longer texts are not trained on
 FEATURE_BITS = 18
 CHAIN = 64  # words per chain
-RUN = 16  # successive words of one language in training chains
+RUN = 16  # successive words of one language in training chains, fewer where a text ends
+LEAST_ROWS = 20  # of each language in the sample, if there are so many
 LEXICON_COUNT = 5  # occurrences in the sample that put a word into the lexicon
 EPOCHS = 4
 UNDETERMINED = "und"
@@ -115,6 +115,18 @@ def marginals(scores: np.ndarray, valid: np.ndarray, transitions: np.ndarray) ->
     return (forward / forward.sum(axis=2, keepdims=True)).transpose(1, 0, 2)
 
 
+def chained(start: np.ndarray, size: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Joins runs of words to chains in the picked order: the words of each chain, and which are not padding."""
+    start, size, each = start[picked], size[picked], CHAIN // RUN
+    chain = np.repeat(np.arange(len(start)) // each, size)
+    word = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+    place = np.arange(len(chain)) - np.searchsorted(chain, chain)
+    order = np.zeros((-(-len(start) // each), CHAIN), np.int64)
+    valid = np.zeros(order.shape, bool)
+    order[chain, place], valid[chain, place] = word, True
+    return order, valid
+
+
 def fit_words(texts: list[str], languages: list[str], epochs: int = EPOCHS, seed: int = 0) -> Model:
     """Fits the model to texts in one language each.
 
@@ -123,7 +135,7 @@ def fit_words(texts: list[str], languages: list[str], epochs: int = EPOCHS, seed
     """
     names = sorted(set(languages))
     label = np.array([names.index(x) for x in languages])
-    parts = [Words(*p) for p in pieces(pa.array(texts, pa.string()))]
+    parts = [Words(*p, characters=True) for p in pieces(pa.array(texts, pa.string()))]
     parts = [w for w in parts if len(w)]
     lexicon, counts = np.unique(np.concatenate([w.hashes() for w in parts] or [np.zeros(0, np.uint64)]), return_counts=True)
     lexicon = lexicon[counts >= LEXICON_COUNT]
@@ -137,21 +149,16 @@ def fit_words(texts: list[str], languages: list[str], epochs: int = EPOCHS, seed
         new = np.flatnonzero(np.diff(w.row, prepend=-1))
         at = np.arange(len(w)) - np.repeat(new, np.diff(new, append=len(w)))
         runs = np.flatnonzero(at % RUN == 0)
-        runs = runs[(runs + RUN <= len(w))]
-        runs = runs[w.row[np.minimum(runs + RUN - 1, len(w) - 1)] == w.row[runs]]
         prepared.append((w, runs, *_features(w, lexicon)))
     for epoch in range(epochs):
         for w, runs, trigrams, first, others in prepared:
-            runs = random.permutation(runs)[: len(runs) // (CHAIN // RUN) * (CHAIN // RUN)]
-            if not len(runs):
-                continue
-            order = (runs[:, None] + np.arange(RUN)).reshape(-1, CHAIN)
+            order, valid = chained(runs, np.diff(runs, append=len(w)), random.permutation(len(runs)))
             scores = _scores(weights, trigrams, first, others)
             truth = label[w.row]
-            single, pairs = forward_backward(scores[order], np.ones(order.shape, bool), transitions)
+            single, pairs = forward_backward(scores[order], valid, transitions)
             wanted = np.eye(len(names), dtype=np.float32)[truth]
             slope = np.zeros_like(scores)
-            slope[order.ravel()] = single.reshape(-1, len(names)) - wanted[order.ravel()]
+            slope[order[valid]] = single[valid] - wanted[order[valid]]
             gradient = np.zeros_like(weights)
             spread = np.repeat(slope, np.diff(first, append=len(trigrams)), axis=0)
             for k in range(len(names)):
@@ -159,7 +166,7 @@ def fit_words(texts: list[str], languages: list[str], epochs: int = EPOCHS, seed
                 for rows in others:
                     gradient[:, k] += np.bincount(rows, slope[:, k], len(weights))
             seen = np.zeros_like(transitions)
-            np.add.at(seen, (truth[order[:, :-1]], truth[order[:, 1:]]), 1)
+            np.add.at(seen, (truth[order[:, :-1][valid[:, 1:]]], truth[order[:, 1:][valid[:, 1:]]]), 1)
             for value, sums, g in ((weights, squares, gradient / len(order)), (transitions, t_squares, (pairs - seen) / len(order))):
                 sums += g * g
                 value -= 0.2 * g / np.sqrt(sums)
@@ -167,9 +174,15 @@ def fit_words(texts: list[str], languages: list[str], epochs: int = EPOCHS, seed
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", rows: int = TRAINING_ROWS) -> Model:
-    """Fits the model to about ``rows`` rows with text and language, chosen by a hash of ``key``."""
+    """Fits the model to about ``rows`` rows with text and language, as many of each language, chosen by a hash of ``key``."""
     usable = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.length(text) <= TRAINING_CHARS))
-    sample = bounded_sample(usable, key, rows).select(text, language).collect()
+    counts = {r[0]: r[1] for r in usable.groupBy(language).count().collect()}
+    if not counts:
+        return fit_words([], [])
+    each = max(LEAST_ROWS, rows // len(counts))
+    limits = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, int((1 << 30) * min(1, each / n)))))
+    drawn = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) < limits[F.col(language)]
+    sample = usable.filter(drawn).select(text, language).limit(2 * each * len(counts)).collect()
     return fit_words([r[0] for r in sample], [r[1] for r in sample])
 
 
@@ -183,7 +196,7 @@ def identified(text: F.Column, model: Model) -> F.Column:
     def of(texts: pa.Array) -> pa.Array:
         total = np.zeros((len(texts), max(1, len(model.languages))))
         for part in pieces(texts) if model.languages else ():
-            words = Words(*part)
+            words = Words(*part, characters=True)
             letters = np.concatenate([[0], np.cumsum(LETTER[words.buffer])])
             wordy = letters[words.end] > letters[words.start]
             votes = model.votes(words)

@@ -138,3 +138,14 @@ def test_characters_of_scripts_without_spaces_are_words():
         [part] = pieces(pa.array([text]))
         w = Words(*part, characters=True)
         assert [w.buffer[a:b].tobytes().decode() for a, b in zip(w.start, w.end)] == want
+
+
+def test_short_rare_and_spaceless_languages_are_learned(spark):
+    r = random.Random(7)
+    make = {"xa": lambda: sentence(r, "xa", 40), "yb": lambda: sentence(r, "yb", 5), "zh": lambda: "".join(r.choices("水火山石田土日月木禾", k=12))}
+    rows = [(lang, make[lang]()) for lang, n in (("xa", 6000), ("yb", 30), ("zh", 30)) for _ in range(n)]
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(rows)], "doc_id long, lang string, text string")
+    model = language.fit(docs, rows=300)
+    new = spark.createDataFrame([(lang, make[lang]()) for lang in make for _ in range(20)], "lang string, text string")
+    found = new.select("lang", language.identified(F.col("text"), model).alias("f")).collect()
+    assert sum(x.lang == x.f.lang for x in found) >= 58
