@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,12 @@ from lakeledger.llm import (
     decontamination,
     exact_dedup,
     language,
+    lexical_search,
     licenses,
     mixing,
     secret_ledger,
     simhash,
+    token_counts,
     toxicity,
     warc,
 )
@@ -92,3 +96,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     chain = toxicity_chain(docs, table(spark, folder, "labels"))
     found = docs.select("doc_id", F.explode(F.array(toxicity.scored(F.col("text"), chain))).alias("p"))
     return found.select("doc_id", "p.*", (F.col("p.toxic") >= toxicity.THRESHOLD).alias("rejected"))
+
+
+def token_sizes(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 4096) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it has more tokens than a model takes at once.
+
+    ``tokenizer`` is a sentencepiece model file, by default ``piece_bpe_32k.model`` in the folder ``$TOKENIZER_DIR``.
+    """
+    model = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+    text = F.coalesce("text", F.lit(""))
+    found = table(spark, folder, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_counts.token_count(F.col("text"), model).alias("n_tokens"))
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
