@@ -33,14 +33,15 @@ from lakeledger.plans import (
     star,
     synth,
 )
-from lakeledger.sources import csv_files
+from lakeledger.sources import catalog, csv_files
 from lakeledger.streaming import jobs as stream_jobs
 from lakeledger.streaming import sources as stream_sources
 from lakeledger.sources.landed import TABLES, read_landed, read_manifest
-from lakeledger.sources.store import TableStore, checkpoint_root
+from lakeledger.sources.store import Staged, TableStore, checkpoint_root
 
 STORE_SETTING = "spark.lakeledger.store"
 FORMAT_SETTING = "spark.lakeledger.format"
+SCHEMAS_SETTING = "spark.lakeledger.schemas"  # prefix of the schemas under which refreshed tables get SQL names
 
 
 def landed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -62,17 +63,44 @@ def run_store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, root, spark.conf.get(FORMAT_SETTING, "parquet"))
 
 
-def stored(layer: str, table: str, newest: tuple[str, ...] = ()):
+def _schemas(spark: SparkSession) -> str | None:
+    return spark.conf.get(SCHEMAS_SETTING, None)
+
+
+def _publish(store: TableStore, *layers: str) -> None:
+    """Publishes the refreshed tables of some layers where ``spark.lakeledger.schemas`` is set."""
+    if (prefix := _schemas(store.spark)) is not None:
+        catalog.publish(store, [t for t in refresh.PUBLISHED if t[0] in layers], prefix)
+
+
+def _publish_snapshots(store: TableStore) -> None:
+    if (prefix := _schemas(store.spark)) is not None:
+        catalog.publish(store, [("bronze", t, t) for t in TABLES], prefix)
+
+
+def _untyped(store: TableStore, spark: SparkSession, folder: str, table: str) -> Staged:
+    """Stages the report of values that fail typing, with ``table``'s part made anew."""
+    failures = silver.typing_failures(bronze.history_rows(read_landed(spark, folder, table), table), table)
+    if store.exists("silver", "typing_failures"):
+        failures = failures.unionByName(store.read("silver", "typing_failures").filter(F.col("table_name") != table))
+    return store.stage(failures, "silver", "typing_failures")
+
+
+def stored(layer: str, table: str, newest: tuple[str, ...] = (), typing_report: bool = False):
     """Makes a job write its result as ``layer.table`` and return the stored rows.
 
-    ``newest`` columns sort the rows read back, greatest first.
+    ``newest`` columns sort the rows read back, greatest first. With ``typing_report``, the values that fail typing on the way into
+    the table are committed together with it, as ``silver.typing_failures``.
     ``job.plan`` is the job without the write, for jobs that build on it.
     """
     def wrap(plan: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
         @functools.wraps(plan)
         def job(spark: SparkSession, folder: str) -> DataFrame:
             store = run_store(spark, table)
-            store.replace(plan(spark, folder), layer, table)
+            staged = [store.stage(plan(spark, folder), layer, table)]
+            if typing_report:
+                staged.append(_untyped(store, spark, folder, table))
+            store.commit_staged(staged)
             rows = store.read(layer, table)
             return rows.orderBy(*(F.col(c).desc_nulls_last() for c in newest)) if newest else rows
 
@@ -99,19 +127,19 @@ def silver_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {"customers": customers, "orders": orders, "sales": sales}
 
 
-@stored("silver", "customers")
+@stored("silver", "customers", typing_report=True)
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer rows with a number, names upper-cased, signup dates typed."""
     return silver_tables(spark, folder)["customers"]
 
 
-@stored("silver", "orders")
+@stored("silver", "orders", typing_report=True)
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders joined to every customer row with the same number."""
     return silver_tables(spark, folder)["orders"]
 
 
-@stored("silver", "sales")
+@stored("silver", "sales", typing_report=True)
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sales joined to every silver order row with the same order id."""
     return silver_tables(spark, folder)["sales"]
@@ -425,7 +453,9 @@ def bronze_from_csv(spark: SparkSession, folder: str, load_date: str | None = No
     """
     day = load_date or datetime.date.today().isoformat()
     drops = {t: csv_files.read_landing(spark, folder, t, day) for t in TABLES}
-    report = bronze.bronze_refresh(run_store(spark, "bronze-csv"), drops, day)
+    store = run_store(spark, "bronze-csv")
+    report = bronze.bronze_refresh(store, drops, day)
+    _publish_snapshots(store)
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
@@ -436,7 +466,7 @@ def lakehouse_from_csv(spark: SparkSession, folder: str, load_date: str | None =
     """
     day = load_date or datetime.date.today().isoformat()
     drops = {t: csv_files.read_landings(spark, folder, t, [day]) for t in TABLES}
-    report = refresh.lakehouse_refresh(run_store(spark, "lakehouse-csv"), drops)
+    report = refresh.lakehouse_refresh(run_store(spark, "lakehouse-csv"), drops, prefix=_schemas(spark))
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 
@@ -445,6 +475,7 @@ def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
     land = landed(spark, folder)
     store = run_store(spark, "bronze-refresh")
     report = bronze.bronze_refresh(store, land, _latest_common_date(land), read_manifest(spark, folder))
+    _publish_snapshots(store)
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
@@ -467,6 +498,7 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze history of all landed files, then the three silver tables rebuilt."""
     store, history = _backfilled(spark, folder, "silver-refresh")
     report = silver.silver_refresh(store, history)
+    _publish(store, "silver")
     return spark.createDataFrame(report, "table_name string, row_count bigint, bad_values bigint")
 
 
@@ -475,15 +507,27 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store, history = _backfilled(spark, folder, "gold-refresh")
     silver.silver_refresh(store, history)
     report = gold.gold_refresh(store, store.read("silver", "sales"))
+    _publish(store, "silver", "gold")
     return spark.createDataFrame(report, "table_name string, row_count bigint")
 
 
 def lakehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh of bronze, silver and gold from all landed files."""
-    report = refresh.lakehouse_refresh(run_store(spark, "lakehouse"), landed(spark, folder))
+    report = refresh.lakehouse_refresh(run_store(spark, "lakehouse"), landed(spark, folder), prefix=_schemas(spark))
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 
+def lakehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes the lakehouse, publishes its tables under SQL names and returns their data dictionary.
+
+    The schemas are ``lakehouse_bronze``, ``lakehouse_silver`` and ``lakehouse_gold`` unless ``spark.lakeledger.schemas`` names another prefix.
+    """
+    prefix = _schemas(spark)
+    prefix = "lakehouse" if prefix is None else prefix
+    refresh.lakehouse_refresh(run_store(spark, "lakehouse"), landed(spark, folder), prefix=prefix)
+    return catalog.data_dictionary(spark, [(layer, name) for layer, name, _ in refresh.PUBLISHED], prefix)
+
+
 def silver_orders_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merges all landed order dates into a stored current-orders table, 120 dates per merge."""
     store = run_store(spark, "orders-merge")

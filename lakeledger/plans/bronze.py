@@ -59,7 +59,6 @@ def bronze_refresh(store: TableStore, landed: dict[str, DataFrame], load_date: s
     Returns ``(table_name, row_count)`` pairs. A table without files fails the
     run; tables already replaced stay replaced, later ones keep their content.
     """
-    store.ensure_namespace("bronze")
     return [
         (t, bronze_snapshot(store, landed[t], t, load_date, manifest, run_id))
         for t in TABLES

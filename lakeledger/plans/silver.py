@@ -114,7 +114,6 @@ def silver_refresh(store: TableStore, bronze: dict[str, DataFrame],
     the customers just written and sales from the orders just written, so
     each parent is computed once. Returns ``(table_name, row_count, bad_values)``.
     """
-    store.ensure_namespace("silver")
     failures = None
     for t in ("customers", "orders", "sales"):
         f = typing_failures(bronze[t], t)

@@ -89,10 +89,6 @@ class TableStore:
     def table_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def ensure_namespace(self, layer: str) -> str:
-        """A layer is a folder; creating it is implicit in the first write."""
-        return f"{self.root}/{layer}"
-
     # -- commit log ---------------------------------------------------------
     def _load_log(self) -> list:
         if self._log is None:
@@ -170,17 +166,17 @@ class TableStore:
         self.commit_staged([staged], run_id, note)
         return staged.rows
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Current rows of ``layer.table``."""
+    def paths(self, layer: str, table: str) -> list[str]:
+        """Folders with the current rows of ``layer.table``: its last full version and the batches added since."""
         commits = self.commits(layer, table)
         if not commits:
             raise LookupError(f"table {layer}.{table} has no committed version")
-        replaces = [c for c in commits if c.kind == "replace"]
-        base = self.table_path(layer, table)
-        if replaces and replaces[-1] is commits[-1]:
-            return self._load(f"{base}/v={replaces[-1].version}")
-        batches = [c.version for c in commits if c.kind == "append"]
-        return self._load(*[f"{base}/batch={b}" for b in batches])
+        last = max((i for i, c in enumerate(commits) if c.kind == "replace"), default=0)
+        return [f"{self.table_path(layer, table)}/{'v' if c.kind == 'replace' else 'batch'}={c.version}" for c in commits[last:]]
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        """Current rows of ``layer.table``."""
+        return self._load(*self.paths(layer, table))
 
     # -- append tables ------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str,
