@@ -35,6 +35,7 @@ from lakeledger.plans import (
 )
 from lakeledger.sources import catalog, csv_files
 from lakeledger.streaming import jobs as stream_jobs
+from lakeledger.streaming import lakehouse as stream_lakehouse
 from lakeledger.streaming import sources as stream_sources
 from lakeledger.sources.landed import TABLES, read_landed, read_manifest
 from lakeledger.sources.store import Staged, TableStore, checkpoint_root
@@ -470,6 +471,16 @@ def lakehouse_from_csv(spark: SparkSession, folder: str, load_date: str | None =
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 
+def lakehouse_from_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes every drop that has landed since the last run into the stored lakehouse and returns daily net revenue.
+
+    ``folder`` is the landing zone. For a query that goes on waiting for drops, see :mod:`lakeledger.streaming.lakehouse`.
+    """
+    store, checkpoint = _stream_run(spark, "lakehouse-stream")
+    stream_lakehouse.start_lakehouse(stream_lakehouse.landing_stream(spark, folder), store, checkpoint).awaitTermination()
+    return stream_lakehouse.read_daily_revenue(store)
+
+
 def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots all three tables for the latest date on which all three landed."""
     land = landed(spark, folder)

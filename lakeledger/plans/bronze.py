@@ -7,7 +7,7 @@ file, loading each file once and resuming cleanly after a stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.sources.landed import DATA_COLUMNS, JOIN_KEYS, LINE_KEY, TABLES, distinct_lines, with_data_columns
@@ -79,6 +79,12 @@ def history_rows(landed: DataFrame, table: str, by: list[str] | None = None) ->
     return distinct_lines(cols, by, prunable=True, keys=JOIN_KEYS[table])
 
 
+def no_lines(spark: SparkSession, table: str) -> DataFrame:
+    """A landed table without lines."""
+    columns = [f"{c} string" for c in (*DATA_COLUMNS[table], "load_date", "source_file")]
+    return spark.createDataFrame([], ", ".join(columns) + ", line_no int")
+
+
 def loaded_files(store: TableStore, table: str) -> DataFrame | None:
     name = HISTORY.format(table=table)
     if not store.exists("bronze", name):
