@@ -5,7 +5,7 @@ substitutions at the ignored places. The masks' hashes of all benchmark items ar
 text. Around each hit, text and item are laid over each other and the equal words counted: an item
 counts as found if enough words of it, or of a short stretch of it, stand at their places.
 
-Benchmark items are read in blocks of bounded size, each of which goes to all tasks; the texts are never shuffled. So
+Benchmark items are read in blocks of bounded size, each of which goes to all tasks by itself; the texts are never shuffled. So
 neither the size of the benchmark nor the number of copies of a passage matters to memory.
 """
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.tables import stored
 from lakeledger.llm.tokens import Words, mixed, pieces
 
 MASKS = ("11111", "1101011", "11001011", "101010101")
@@ -102,8 +103,7 @@ class Index:
                         yield own, item, len(wanted), 1.0
                     continue
                 similarity = agreement(equal, threshold)
-                # An inserted word leaves a whole stretch in longer items.
-                for shift in SHIFTS if similarity is None and len(wanted) < 2 * STRETCH else ():
+                for shift in SHIFTS if similarity is None else ():
                     other = laid(start + shift, own)
                     for joined in (spliced(equal, other), spliced(other, equal)):
                         if similarity is None and (similarity := agreement(joined, threshold)) is not None:
@@ -170,6 +170,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
         names = F.broadcast(spark.createDataFrame(list(enumerate(ids)), f"item int, item_id {kind}"))
         found = hits.join(names, F.col("hit.item") == F.col("item")).select(
             "doc_id", "item_id", F.col("hit.words").alias("equal_words"), F.col("hit.similarity").alias("similarity"))
+        found = stored(found)  # so that no index outlives its block
         result = found if result is None else result.unionByName(found)
     return result
 
@@ -177,6 +178,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
                       threshold: float = SIMILARITY, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
-    for _, index in benchmark_blocks(benchmark, item_id, item_text, block_chars):
-        docs = docs.filter(F.size(overlaps(F.col(text), index, threshold)) == 0)
+    for block, (_, index) in enumerate(benchmark_blocks(benchmark, item_id, item_text, block_chars)):
+        docs = (stored(docs) if block else docs).filter(F.size(overlaps(F.col(text), index, threshold)) == 0)
     return docs

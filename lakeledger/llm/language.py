@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.sampling import excerpt
 from lakeledger.llm.tokens import LETTER, Words, pieces
 
 TRAINING_ROWS = 2000
-TRAINING_CHARS = 20_000  # longer texts are not trained on
+TRAINING_CHARS = 20_000  # of longer texts an excerpt is trained on
 FEATURE_BITS = 18
 CHAIN = 64  # words per chain
 RUN = 16  # successive words of one language in training chains, fewer where a text ends
@@ -174,15 +175,18 @@ def fit_words(texts: list[str], languages: list[str], epochs: int = EPOCHS, seed
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", rows: int = TRAINING_ROWS) -> Model:
-    """Fits the model to about ``rows`` rows with text and language, as many of each language, chosen by a hash of ``key``."""
-    usable = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.length(text) <= TRAINING_CHARS))
+    """Fits the model to about ``rows`` rows with text and language, as many of each language, chosen by a hash of ``key``.
+
+    Of texts over ``TRAINING_CHARS`` an excerpt from anywhere is trained on.
+    """
+    usable = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
     counts = {r[0]: r[1] for r in usable.groupBy(language).count().collect()}
     if not counts:
         return fit_words([], [])
     each = max(LEAST_ROWS, rows // len(counts))
     limits = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, int((1 << 30) * min(1, each / n)))))
     drawn = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) < limits[F.col(language)]
-    sample = usable.filter(drawn).select(text, language).limit(2 * each * len(counts)).collect()
+    sample = usable.filter(drawn).select(excerpt(text, key, TRAINING_CHARS), language).limit(2 * each * len(counts)).collect()
     return fit_words([r[0] for r in sample], [r[1] for r in sample])
 
 

@@ -1,85 +1,111 @@
-"""Mixing sources to target weights, each row's place computed on its own.
+"""Mixing sources to target weights by Pfair scheduling.
 
-Each source's rows are shuffled. The sources are the leaves of a binary tree whose nodes halve the weight below them.
-At each node the places are dealt to its two sides in proportion to their weights, as evenly as whole rows allow: of the
-first n places the left side has ``n * left / both``, rounded. So a row's place follows from its rank within its source and
-the weights on the way up to the root, however many sources and rows there are.
+Each source's rows are shuffled and cut into blocks; the mixture is a sequence of slots, one block each. In an ideal mixture every
+source flows in at its exact weight, and once a source has run out the others share its part. That gives each block a window:
+it is released in the slot in which its flow begins, and due when its flow ends. In every slot the released block with the
+earliest deadline comes next. All blocks meet their deadlines, as the ideal mixture does, so at any point each source is less than one block
+from its exact target.
 
-A node rounds by half a row at most, and only a share of that reaches the sources below, so each source stays within two
-rows of its exact target at any point of the mixture. When a source runs out, its places stay empty and the others go on
-with their weights among themselves: no row is dropped or repeated.
+Only the number of blocks matters to the schedule, not that of rows: the calling process plans about ``SLOTS`` slots and one
+more for each source.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import heapq
+from bisect import bisect_right
+from fractions import Fraction
 from itertools import accumulate
+from math import lcm
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PARTS = 1 << 50  # whole parts that stand for all weights: exact to a row over 10^15 rows
-LAST_PLACE = 1 << 60
+SLOTS = 1 << 17
 TEMPERATURE = 0.5  # default weights: row counts to this power
 BUCKETS = 1 << 14  # of the shuffle order, ranked apart from each other
 
-PATH = "array<struct<both: bigint, own: bigint, left: int>>"
-# The place at a node of the row that has place p on one of its sides.
-PLACE = "aggregate(path, at, (p, n) -> ((2 * cast(p as decimal(19, 0)) + 1) * n.both - n.left) div (2 * n.own))"
 
+def windows(blocks: list[int], weights: list[int]) -> list[tuple[int, int, int]]:
+    """Release slot, deadline and source of every block, given each source's blocks and weight. Exact for whole weights."""
+    order = sorted(range(len(blocks)), key=lambda s: Fraction(blocks[s], weights[s]))  # in which sources run out
+    ends = [blocks[s] / weights[s] for s in order]
+    gone = [0, *accumulate(blocks[s] for s in order)]
+    left = [sum(weights)]
+    for s in order:
+        left.append(left[-1] - weights[s])
 
-def paths(rows: dict[str, int], weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
-    """The nodes from each source up to the root: weight of both sides, weight of the source's side, 1 if that is the left.
-
-    Sources that run out at about the same time are neighbours, so that those left over are whole branches.
-    """
-    total = sum(weights.values()) or 1
-    # A weight near zero counts as much as keeps the source's last place a valid number.
-    parts = {s: max(1, round(PARTS * (weights[s] / total)), n * PARTS // LAST_PLACE) for s, n in rows.items()}
-    order = sorted(rows, key=lambda s: (rows[s] / parts[s], str(s)))
-    sums = [0, *accumulate(parts[s] for s in order)]
-    found, nodes = {}, [(0, len(order), [])] if order else []
-    while nodes:
-        low, high, path = nodes.pop()
-        if high - low == 1:
-            found[order[low]] = path
-            continue
-        middle = (sums[low] + sums[high]) / 2
-        cut = min(max(bisect_left(sums, middle, low, high), low + 1), high - 1)
-        if cut - 1 > low and middle - sums[cut - 1] < sums[cut] - middle:
-            cut -= 1
-        both = sums[high] - sums[low]
-        nodes.append((low, cut, [(both, sums[cut] - sums[low], 1), *path]))
-        nodes.append((cut, high, [(both, sums[high] - sums[cut], 0), *path]))
+    found = []
+    for source, (count, weight) in enumerate(zip(blocks, weights)):
+        begun = 0
+        for block in range(1, count + 1):
+            # How many sources have run out when this block has flowed in; a rounded guess is set right by whole numbers.
+            n = bisect_right(ends, block / weight)
+            while n < len(order) and blocks[order[n]] * weight <= block * weights[order[n]]:
+                n += 1
+            while n and blocks[order[n - 1]] * weight > block * weights[order[n - 1]]:
+                n -= 1
+            flowed = gone[n] * weight + block * left[n]  # by then, in slots times weight
+            found.append((begun, -(-flowed // weight), source))
+            begun = flowed // weight
     return found
 
 
+def schedule(blocks: list[int], weights: list[int]) -> list[list[int]]:
+    """The slots of each source's blocks: in every slot the released block with the earliest deadline, equal ones by source."""
+    slots: list[list[int]] = [[] for _ in blocks]
+    waiting, released = sorted(windows(blocks, weights), reverse=True), []
+    for slot in range(len(waiting)):
+        while waiting and waiting[-1][0] <= slot:
+            heapq.heappush(released, waiting.pop()[1:])
+        slots[heapq.heappop(released)[1]].append(slot)
+    return slots
+
+
+def whole(weights: list[float]) -> list[int]:
+    """Whole numbers in the exact proportions of ``weights``."""
+    exact = [Fraction(w) for w in weights]
+    common = lcm(*(w.denominator for w in exact))
+    return [int(w * common) for w in exact]
+
+
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", key: str = "doc_id",
-          seed: int = 0, position: str = "mix_position") -> DataFrame:
-    """Adds each row's place in the mixture as column ``position`` (unique, with gaps once a source has run out).
+          seed: int = 0, position: str = "mix_position", slots: int = SLOTS) -> DataFrame:
+    """Adds each row's place in the mixture as column ``position`` (unique, with gaps where a source's last block isn't full).
 
-    ``weights`` maps sources to target weights; by default a source weighs its row count to the power
-    ``TEMPERATURE``, and a source that is missing from ``weights`` as much as the lightest. NULL is a source of
-    its own. Rows are shuffled within their source by a hash of ``key`` and ``seed``; rows with equal keys stay next to each
-    other. All rows and columns are kept; a column named like ``position`` is replaced.
+    A block has as many rows as spread all rows over ``slots`` slots, one at least. ``weights`` maps sources to target weights above
+    0; by default a source weighs its row count to the power ``TEMPERATURE``, and a source that is missing from ``weights`` as much
+    as the lightest. NULL is a source of its own. Rows are shuffled within their source by a hash of ``key`` and ``seed``; rows
+    with equal keys stay next to each other. All rows and columns are kept; a column named like ``position`` is replaced.
     """
-    spark: SparkSession = docs.sparkSession
-    kept = [c for c in docs.columns if c != position]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(source).alias("source"), F.col(key).alias("key"))
-    rows = rows.withColumn("hash", F.xxhash64("key", F.lit(seed))).withColumn("bucket", F.pmod("hash", F.lit(BUCKETS)))
-    sizes = rows.groupBy("source", "bucket").agg(F.count("*").alias("n")).checkpoint()
-    totals = {r.source: r.n for r in sizes.groupBy("source").agg(F.sum("n").alias("n")).collect()}  # one row per source
+    spark = docs.sparkSession
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be above 0")
+    names = docs.select(F.col(source).alias("source"), F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(BUCKETS)).alias("bucket"))
+    sizes = names.groupBy("source", "bucket").agg(F.count("*").alias("n")).checkpoint()
+    rows = {r.source: r.n for r in sizes.groupBy("source").agg(F.sum("n").alias("n")).collect()}  # one row per source
     if weights is None:
-        weights = {s: n**TEMPERATURE for s, n in totals.items()}
+        weights = {s: n**TEMPERATURE for s, n in rows.items()}
     lightest = min(weights.values(), default=1)
-    plan = paths(totals, {s: weights.get(s, lightest) for s in totals})
-    ways = F.broadcast(spark.createDataFrame(list(plan.items()), f"source string, path {PATH}"))
+    size = max(1, -(-sum(rows.values()) // slots))
+    order = sorted(rows, key=lambda s: (s is not None, s))
+    plan = schedule([-(-rows[s] // size) for s in order], whole([weights.get(s, lightest) for s in order]))
+    # As many numbers as there are slots, each source's in one row.
+    places = F.broadcast(spark.createDataFrame([(s, i, p) for i, (s, p) in enumerate(zip(order, plan))],
+                                               "source string, number int, slots array<int>")).alias("p")
 
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("source", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("source", "bucket").orderBy("hash", "key")
-    ranked = rows.withColumn("rank", F.row_number().over(within)).alias("r").join(
-        offsets.alias("o"), F.col("r.source").eqNullSafe(F.col("o.source")) & (F.col("r.bucket") == F.col("o.bucket")))
-    ranked = ranked.select("row", F.col("r.source").alias("source"), (F.col("before") + F.col("rank") - 1).alias("at"))
-    placed = ranked.join(ways.alias("w"), ranked["source"].eqNullSafe(F.col("w.source")))
-    return placed.select("row.*", F.expr(PLACE).alias(position))
+    before = sizes.select("source", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).alias("b")
+    before = before.join(places, F.col("b.source").eqNullSafe(F.col("p.source"))).select("number", "bucket", "before")
+
+    kept = [c for c in docs.columns if c != position]
+    own = docs.select(F.struct(*kept).alias("row"), F.col(source).alias("source"), F.col(key).alias("key")).alias("r")
+    own = own.join(places, F.col("r.source").eqNullSafe(F.col("p.source"))).select("row", "key", "number").withColumn(
+        "hash", F.xxhash64("key", F.lit(seed))).withColumn("bucket", F.pmod("hash", F.lit(BUCKETS)))
+    within = Window.partitionBy("number", "bucket").orderBy("hash", "key")
+    # Rows are shuffled once: the window and the join deal them by the same columns.
+    ranked = own.withColumn("rank", F.row_number().over(within)).join(before, ["number", "bucket"])
+    at = F.col("before") + F.col("rank") - 1
+    placed = ranked.select("row", "number", at.alias("at")).join(places.select("number", "slots"), "number")
+    slot = F.get("slots", F.expr(f"int(at div {size})")).cast("long")
+    return placed.select("row.*", (slot * size + F.col("at") % size).alias(position))

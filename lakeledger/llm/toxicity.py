@@ -14,17 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.sampling import bounded_sample
+from lakeledger.llm.sampling import bounded_sample, excerpt
 from lakeledger.llm.tokens import Words, pieces
 
 TRAINING_ROWS = 8000
-TRAINING_CHARS = 20_000  # longer texts are not trained on
+TRAINING_CHARS = 20_000  # of longer texts an excerpt is trained on
 PREFIX_BYTES = (4, 6, 8)
 VOCABULARY = 128  # features per category, those that tell most
 FOLDS = 3
 PENALTY = 1e-3
 THRESHOLD = 0.25  # toxic texts are rare and the penalty shrinks weights, so probabilities lean low
 FEATURE_BITS = 22
+NEVER = -30.0  # constant of a category that can't be learned
 
 
 def _buckets(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -52,7 +53,12 @@ def _chosen(total: np.ndarray, inside: np.ndarray, texts: int, positive: float)
 
 
 def _fitted(x: np.ndarray, y: np.ndarray, steps: int = 12) -> np.ndarray:
-    """Weights of a logistic regression with an L2 penalty, by Newton's method; the last one is the constant."""
+    """Weights of a logistic regression with an L2 penalty, by Newton's method; the last one is the constant.
+
+    Where all or none of the texts belong to the category, nothing can be learned about it: the probability is then next to 0.
+    """
+    if y.sum() in (0, len(y)):
+        return np.append(np.zeros(x.shape[1]), NEVER)
     x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
     w = np.zeros(x.shape[1])
     ridge = np.full(len(w), PENALTY * len(x))
@@ -135,11 +141,12 @@ def fit(docs: DataFrame, labels: DataFrame, categories: dict[str, F.Column], key
     """Fits a chain to about ``rows`` labelled texts, chosen by a hash of ``key``.
 
     ``categories`` maps each category, in the order of the chain, to a condition on ``labels``. Rows for which a condition
-    is NULL are not trained on, nor are texts over ``TRAINING_CHARS``.
+    is NULL are not trained on; of texts over ``TRAINING_CHARS`` an excerpt from anywhere is. Categories that all or none of
+    the labelled texts belong to are never predicted, so without labelled texts no text is toxic.
     """
     known = labels.select(key, *(c.cast("double").alias(name) for name, c in categories.items())).dropna()
     sample = bounded_sample(known, key, rows)
-    usable = docs.select(key, text).filter(F.length(text) <= TRAINING_CHARS)
+    usable = docs.filter(F.col(text).isNotNull()).select(key, excerpt(text, key, TRAINING_CHARS).alias(text))
     found = usable.join(F.broadcast(sample), key).orderBy(F.xxhash64(key), *categories).collect()
     y = np.array([[r[c] for c in categories] for r in found], float).reshape(-1, len(categories))
     return fit_texts([r[text] for r in found], y, list(categories))

@@ -149,3 +149,23 @@ def test_short_rare_and_spaceless_languages_are_learned(spark):
     new = spark.createDataFrame([(lang, make[lang]()) for lang in make for _ in range(20)], "lang string, text string")
     found = new.select("lang", language.identified(F.col("text"), model).alias("f")).collect()
     assert sum(x.lang == x.f.lang for x in found) >= 58
+
+
+def test_toxicity_without_enough_labels_rejects_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d e f"), (3, None), (None, "g")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 1), (2, 1, 1), (3, 0, 0), (9, 0, 1)], "doc_id long, rude int, toxic int")
+    categories = {"rude": F.col("rude") == 1, "toxic": F.col("toxic") == 1}
+    for some in (labels.limit(0), labels.filter("doc_id = 1"), labels.filter("doc_id < 3"), labels.filter("doc_id = 9")):
+        for texts in (docs, docs.limit(0)):
+            chain = toxicity.fit(texts, some, categories)
+            found = docs.select(toxicity.scored(F.col("text"), chain).alias("p")).collect()
+            assert all(r.p.toxic < 0.01 and r.p.rude < 0.01 for r in found)
+
+
+def test_languages_that_only_have_long_texts_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_CHARS", 200)
+    r = random.Random(3)
+    docs = spark.createDataFrame([(i, sentence(r, lang, 200 if lang == "yb" else 20), lang) for i in range(60) for lang in SYLLABLES],
+                                 "doc_id long, text string, lang string")
+    found = docs.select("lang", language.identified(F.col("text"), language.fit(docs)).alias("f")).collect()
+    assert all(x.f.lang == x.lang for x in found)
