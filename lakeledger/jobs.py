@@ -22,6 +22,7 @@ from lakeledger.plans import (
     analytics,
     approx,
     bronze,
+    cube,
     current,
     export,
     gold,
@@ -42,6 +43,8 @@ from lakeledger.sources.store import Staged, TableStore, checkpoint_root
 
 STORE_SETTING = "spark.lakeledger.store"
 FORMAT_SETTING = "spark.lakeledger.format"
+# "false" declares the CSV drops free of line breaks within quotes, so that tasks share large files.
+BREAKS_SETTING = "spark.lakeledger.quotedBreaks"
 SCHEMAS_SETTING = "spark.lakeledger.schemas"  # prefix of the schemas under which refreshed tables get SQL names
 
 
@@ -146,22 +149,28 @@ def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     return silver_tables(spark, folder)["sales"]
 
 
+def _cube(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """What the gold tables are summed up from: silver sales before they are multiplied."""
+    b = bronze_history(spark, folder)
+    return cube.sales_cube(b["orders"], b["sales"]), cube.customer_names(b["customers"])
+
+
 @stored("gold", "customer_ltv")
 def customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, dates, products and CLV per customer number and name."""
-    return gold.customer_ltv(silver_sales.plan(spark, folder))
+    return cube.customer_ltv(*_cube(spark, folder))
 
 
 @stored("gold", "product_performance")
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, rows, mean price, discounts and popularity rank per product text."""
-    return gold.product_performance(silver_sales.plan(spark, folder))
+    return cube.product_performance(*_cube(spark, folder))
 
 
 @stored("gold", "daily_sales_summary", ("order_date",))
 def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, rows, customers, mean price and discounts per order date, newest first."""
-    return gold.daily_sales_summary(silver_sales.plan(spark, folder))
+    return cube.daily_sales_summary(*_cube(spark, folder))
 
 
 @stored("gold", "high_value_customers")
@@ -466,7 +475,8 @@ def lakehouse_from_csv(spark: SparkSession, folder: str, load_date: str | None =
     If a table has no drop for the date, the stored tables stay as they were.
     """
     day = load_date or datetime.date.today().isoformat()
-    drops = {t: csv_files.read_landings(spark, folder, t, [day]) for t in TABLES}
+    breaks = spark.conf.get(BREAKS_SETTING, "true") == "true"
+    drops = {t: csv_files.read_landings(spark, folder, t, [day], breaks) for t in TABLES}
     report = refresh.lakehouse_refresh(run_store(spark, "lakehouse-csv"), drops, prefix=_schemas(spark))
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
-from lakeledger.plans import bronze, gold, refresh, silver
+from lakeledger.plans import bronze, cube, gold, refresh, silver
 from lakeledger.sources import catalog
 from lakeledger.sources.store import TableStore
 
@@ -49,7 +49,7 @@ def test_names_change_with_a_successful_refresh_only(spark, scratch, monkeypatch
     assert before["silver", "orders"] == as_bag(store.read("silver", "orders").collect())
 
     with monkeypatch.context() as m:
-        m.setattr(gold, "product_performance", lambda sales: sales.select(F.raise_error(F.lit("simulated failure")).alias("x")))
+        m.setattr(cube, "product_performance", lambda groups, _: groups.select(F.raise_error(F.lit("simulated failure")).alias("x")))
         with pytest.raises(Exception, match="simulated failure"):
             refresh.lakehouse_refresh(store, land, prefix=prefix)
     assert read() == before
