@@ -38,7 +38,7 @@ from lakeledger.sources import catalog, csv_files
 from lakeledger.streaming import jobs as stream_jobs
 from lakeledger.streaming import lakehouse as stream_lakehouse
 from lakeledger.streaming import sources as stream_sources
-from lakeledger.sources.landed import TABLES, read_landed, read_manifest
+from lakeledger.sources.landed import LINE_KEY, TABLES, distinct_lines, read_landed, read_manifest
 from lakeledger.sources.store import Staged, TableStore, checkpoint_root
 
 STORE_SETTING = "spark.lakeledger.store"
@@ -151,8 +151,10 @@ def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cube(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """What the gold tables are summed up from: silver sales before they are multiplied."""
-    b = bronze_history(spark, folder)
-    return cube.sales_cube(b["orders"], b["sales"]), cube.customer_names(b["customers"])
+    def lines(table: str, by: str) -> DataFrame:
+        return distinct_lines(read_landed(spark, folder, table).select(*cube.COLUMNS[table], *LINE_KEY), by=[by])
+
+    return cube.sales_cube(lines("orders", "order_id"), lines("sales", "order_id")), cube.customer_names(lines("customers", "customer_id"))
 
 
 @stored("gold", "customer_ltv")

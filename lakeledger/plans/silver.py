@@ -45,7 +45,7 @@ TYPED = {
 
 
 def typed(bronze: DataFrame, table: str) -> DataFrame:
-    return bronze.withColumns({c: fn(F.col(c)) for c, fn in TYPED[table].items()})
+    return bronze.withColumns({c: fn(F.col(c)) for c, fn in TYPED[table].items() if c in bronze.columns})
 
 
 def silver_customers(bronze_customers: DataFrame) -> DataFrame:
