@@ -32,6 +32,7 @@ from lakeledger.plans import (
     refresh,
     silver,
     star,
+    summaries,
     synth,
 )
 from lakeledger.sources import catalog, csv_files
@@ -644,6 +645,13 @@ def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFra
     return approx.approx_daily_distinct_customers(read_landed(spark, folder, "orders"))
 
 
+def active_customers_30d(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many customers ordered in the 30 days up to each order date, from stored daily summaries."""
+    store = run_store(spark, "summaries")
+    summaries.add_orders(store, read_landed(spark, folder, "orders"))
+    return summaries.active_customers(store)
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price quartiles and 90th percentile per product."""
     return approx.approx_price_quantiles(read_landed(spark, folder, "orders"))
