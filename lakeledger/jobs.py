@@ -22,6 +22,7 @@ from lakeledger.plans import (
     analytics,
     approx,
     bronze,
+    clustered,
     cube,
     current,
     export,
@@ -216,6 +217,13 @@ def curated_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_clustered_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores curated sales so that filters on a date or a customer number skip most files, and lists each sale's file."""
+    store = run_store(spark, "clustered")
+    clustered.write_clustered(store, curated_sales.plan(spark, folder))
+    return clustered.sale_files(store)
+
+
 def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Sales facts with customer, product and calendar dimensions, resolved through their keys."""
     store = run_store(spark, "star")
