@@ -35,6 +35,7 @@ from lakeledger.plans import (
     star,
     summaries,
     synth,
+    upkeep,
 )
 from lakeledger.sources import catalog, csv_files
 from lakeledger.streaming import jobs as stream_jobs
@@ -572,6 +573,15 @@ def daily_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.apply_daily_summary(store, landed(spark, folder), dates_per_step=200)
 
 
+def gold_incremental_refresh(spark: SparkSession, folder: str, until: str = "2026-12-31") -> DataFrame:
+    """Changed rows per gold table once the lines landed after ``until`` reach silver and gold that held the earlier ones."""
+    store, land = run_store(spark, "gold-upkeep"), landed(spark, folder)
+    upkeep.refresh_from_new_lines(store, {t: rows.filter(F.col("load_date") <= until) for t, rows in land.items()})
+    before = {t: upkeep.read_gold(store, t) for t in refresh.GOLD_TABLES}
+    upkeep.refresh_from_new_lines(store, land)
+    return upkeep.gold_changes(before, {t: upkeep.read_gold(store, t) for t in refresh.GOLD_TABLES})
+
+
 def curated_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     """Exports curated sales into a month-partitioned folder of this run."""
     out = f"{run_store(spark, 'export').root}/curated_sales"

@@ -57,8 +57,8 @@ def silver_customers(bronze_customers: DataFrame) -> DataFrame:
     )
 
 
-def silver_orders(bronze_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Typed orders, each left-joined to every silver customer row with its number."""
+def silver_orders(bronze_orders: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+    """Typed orders, each joined to every silver customer row with its number; with ``inner``, only those that have one."""
     orders = typed(bronze_orders, "orders").select(
         "customer_id", "order_id", "order_date", "product", "quantity", "price",
         "order_status", "coupon_code",
@@ -70,15 +70,15 @@ def silver_orders(bronze_orders: DataFrame, customers: DataFrame) -> DataFrame:
         "country",
         "signup_date",
     )
-    return orders.join(people, "customer_id", "left").select(ORDER_COLUMNS)
+    return orders.join(people, "customer_id", how).select(ORDER_COLUMNS)
 
 
-def silver_sales(bronze_sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Typed sales, each left-joined to every silver order row with its order id."""
+def silver_sales(bronze_sales: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
+    """Typed sales, each joined to every silver order row with its order id; with ``inner``, only those that have one."""
     sales = typed(bronze_sales, "sales").select(
         "order_id", "sale_id", "sale_date", "total_amount", "discount", "tax", "final_amount"
     )
-    return sales.join(orders, "order_id", "left").select(SALE_COLUMNS)
+    return sales.join(orders, "order_id", how).select(SALE_COLUMNS)
 
 
 def typing_failures(bronze: DataFrame, table: str) -> DataFrame:
