@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime
 import functools
+import secrets
 import uuid
 from collections.abc import Callable
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from lakeledger.plans import (
     analytics,
     approx,
+    as_of,
     bronze,
     clustered,
     cube,
@@ -48,6 +50,8 @@ STORE_SETTING = "spark.lakeledger.store"
 FORMAT_SETTING = "spark.lakeledger.format"
 # "false" declares the CSV drops free of line breaks within quotes, so that tasks share large files.
 BREAKS_SETTING = "spark.lakeledger.quotedBreaks"
+# Key of the customer codes in shared files. Where it is not set, each run draws one, so codes of different runs can't be matched.
+SECRET_SETTING = "spark.lakeledger.exportSecret"
 SCHEMAS_SETTING = "spark.lakeledger.schemas"  # prefix of the schemas under which refreshed tables get SQL names
 
 
@@ -450,6 +454,16 @@ def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- stateful jobs: bronze, refreshes, merges, exports ------------------------
 
+def open_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load date, all orders known by then by their status at that time."""
+    return as_of.open_orders_daily(read_landed(spark, folder, "orders"))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per sale month as known at its close and now, with late sales and status changes apart."""
+    return as_of.month_close_restatement(sales_current.plan(spark, folder), read_landed(spark, folder, "orders"))
+
+
 def _latest_common_date(land: dict[str, DataFrame]) -> str:
     """The latest load date on which customers, orders and sales all landed."""
     common = None
@@ -588,6 +602,12 @@ def curated_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.curated_sales_export(curated_sales.plan(spark, folder), out)
 
 
+def shareable_sales_export(spark: SparkSession, folder: str) -> DataFrame:
+    """All sales as CSV for outside analysts, with codes instead of customer numbers."""
+    secret = spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+    return export.shareable_sales_export(curated_sales.plan(spark, folder).checkpoint(), f"{scratch_folder(spark, 'shared')}/sales", secret)
+
+
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the landed customers' data columns as headered CSV and reads them back."""
     cols = ["customer_id", "name", "email", "country", "signup_date"]
