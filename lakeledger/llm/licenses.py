@@ -33,6 +33,18 @@ SENTENCES = {
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
     "cc0-grant": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "epl1-notice": "... are made available under the terms of the Eclipse Public License v1.0",
+    "epl1-where": "... are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl2-notice": "... are made available under the terms of the Eclipse Public License 2.0",
+    "epl2-where": "... are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software:",
     "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -58,6 +70,18 @@ RULES = (
     ("MPL-2.0", ("mpl-notice",)),
     ("Unlicense", ("unlicense-grant",)),
     ("CC0-1.0", ("cc0-grant",)),
+    ("BSL-1.0", ("boost-title",)),
+    ("Zlib", ("zlib-grant",)),
+    ("EPL-1.0", ("epl1-notice",)),
+    ("EPL-1.0", ("epl1-where",)),
+    ("EPL-2.0", ("epl2-notice",)),
+    ("EPL-2.0", ("epl2-where",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("GPL-2.0-only", ("gpl2-title",)),
+    ("GPL-3.0-only", ("gpl3-title",)),
+    ("LGPL-2.1-only", ("lgpl21-title",)),
+    ("LGPL-3.0-only", ("lgpl3-title",)),
+    ("AGPL-3.0-only", ("agpl3-title",)),
     ("GPL-3.0-only", ("gpl3-short",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl3-terms")),
     ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
@@ -77,8 +101,16 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
     "Unlicense": ["Unlicense"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "Zlib": ["zlib License"],
 }
-OPENING = r"(?:this [a-z]+ is )?(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?|spdx license identifier "
+OPENING = (r"(?:this [a-z]+ is )?(?:dual )?(?:licensed|released|distributed|available) under (?:either )?(?:of )?(?:the )?(?:terms of )?(?:the )?"
+           r"|spdx license identifier |licen[sc]e ")
+# What may follow a name: an exception to its licence, or another name.
+EXCEPTION = r"(?: with (?:[a-z0-9]+ ){1,6}exception(?: [0-9]+)*)?"
+ANOTHER = r" (?:[|] )*(?:or|and) (?:[|] )*(?:the )?"
 
 for _short, _kind, _version in (("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"),
                                 ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0")):
@@ -110,13 +142,16 @@ def known_sentences(text: F.Column, sentences: dict[str, str] = SENTENCES) -> F.
     ids = F.create_map(*(F.lit(x) for pair in ({plain(x): i for i, x in sentences.items()} | names).items() for x in pair))
     anywhere = [plain(x) for x in sentences.values() if x.startswith("...")] or ["(?!)"]
     whole = sorted((plain(x) for x in sentences.values() if not x.startswith("...")), key=len, reverse=True)
-    pattern = f"(?:(?<=[|] )(?:{'|'.join(whole)}|(?:{OPENING})(?:{'|'.join(names)}))|(?<= )(?:{'|'.join(anywhere)}))(?= [|])"
+    name = f"(?:{'|'.join(sorted(names, key=len, reverse=True))})"
+    named = f"(?:{OPENING}){name}{EXCEPTION}(?:{ANOTHER}{name}{EXCEPTION})*(?: at your option)?"
+    pattern = f"(?:(?<=[|] )(?:{'|'.join(whole)}|{named})|(?<= )(?:{'|'.join(anywhere)}))(?= [|])"
     pattern = re.sub(r"(?<=[a-z0-9]) ", " (?:[|] )*", pattern)  # marks may stand between any two words
     marked = F.concat(F.lit("|"), F.regexp_replace(F.replace(text, F.lit("|"), F.lit(" ")), SENTENCE_END, "|"), F.lit("|"))
     marked = F.regexp_replace(F.regexp_replace(F.lower(marked), "[^a-z0-9|]+", " "), " ?[|][ |]*", " | ")
     found = F.transform(F.regexp_extract_all(marked, F.lit(pattern), F.lit(0)), lambda s: F.replace(s, F.lit("| "), F.lit("")))
-    named = lambda s: F.coalesce(F.try_element_at(ids, s), F.try_element_at(ids, F.regexp_replace(s, f"^(?:{OPENING})", "")))
-    return F.when(text.rlike(CUES), F.array_compact(F.transform(found, named)))
+    listed = lambda s: F.transform(F.regexp_extract_all(s, F.lit(f"(?<= ){name}(?= |$)"), F.lit(0)), lambda n: F.try_element_at(ids, n))
+    known = F.transform(found, lambda s: F.when(F.try_element_at(ids, s).isNotNull(), F.array(F.try_element_at(ids, s))).otherwise(listed(s)))
+    return F.when(text.rlike(CUES), F.array_compact(F.flatten(known)))
 
 
 def contains(longer: tuple[str, ...], shorter: tuple[str, ...]) -> bool:
@@ -135,7 +170,8 @@ def licensed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", senten
              rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """Rows whose text states a licence: ``doc_id``, ``licenses`` (sorted) and the known ``sentences`` found.
 
-    NULL and empty texts state none. Repeated rows are judged one by one.
+    NULL and empty texts state none. Repeated rows are judged one by one. Where a text offers a choice ("MIT OR Apache-2.0"), all of it is
+    listed. Exceptions ("WITH ...") aren't.
     """
     # Exploding a single value keeps Spark from repeating its expression wherever it is used.
     known = F.explode(F.array(known_sentences(F.col(text), sentences)))
