@@ -2,7 +2,7 @@
 
 Headers are grouped by payload digest. The record with the smallest page_id keeps its payload
 as a response, the others become revisit records that refer to it. Records get fresh headers.
-Spark writes the archives as gzip-compressed WARC 1.1 files and reads them back.
+Spark writes the archives as WARC 1.1 files, each record a gzip member of its own, and reads them back.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 FILE_BYTES = 64 << 20  # payload aimed at per file
 RECORD_END = "\r\n\r\n"
@@ -45,12 +46,27 @@ def _record(kind: str, captured_at: str, *headers: F.Column) -> F.Column:
         (F.octet_length(http) + F.octet_length(body)).cast("string"), F.lit(RECORD_END), http, body)
 
 
+@F.arrow_udf(BinaryType())
+def _members(records: pa.Array) -> pa.Array:
+    """Each record with its end mark as a gzip member, but for the last byte, which is always zero.
+
+    A member ends with the record's length, highest byte last. That byte is zero below 16 MiB; longer records are
+    followed by an empty member, whose length is zero.
+    """
+    def of(record: pa.Scalar) -> bytes:
+        member = gzip.compress(record.as_py().encode() + RECORD_END.encode(), 6, mtime=0)
+        return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+    return pa.array(map(of, records), pa.binary())
+
+
 def write_archives(pages: DataFrame, path: str, captured_at: str, min_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Writes one record per row of ``pages`` (page_id, url, html) to WARC files in the new folder ``path``.
 
     ``captured_at`` is the records' UTC time, e.g. ``2026-07-01T00:00:00Z``. Payloads below
     ``min_bytes`` are always stored. NULL html is an empty payload. A page without page_id is stored as a response; rows
-    that repeat the first page_id of a payload are responses, too.
+    that repeat the first page_id of a payload are responses, too. A reader can start at any record, as each is compressed alone.
+    Spark gives the files the ending ``.txt``; tools that go by the name want ``.warc.gz``.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("bytes", F.octet_length("html")).withColumn("digest", base32_sha1(F.col("html")))
@@ -69,7 +85,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, min_bytes: int
     refers = F.concat(F.lit(f"\r\nWARC-Profile: {PROFILE}\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))
     records = stored.select(_record("response", captured_at).alias("value")).union(
         revisits.select(_record("revisit", captured_at, refers).alias("value")))
-    records.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    # The text writer puts bytes out as they are, and its line separator is each member's last byte.
+    records.select(_members("value").cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
 def parsed(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
