@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.jobs import run_store
 from lakeledger.llm import (
     decontamination,
     exact_dedup,
@@ -25,6 +26,7 @@ from lakeledger.llm import (
 from lakeledger.sources.store import checkpoint_root
 
 CAPTURED_AT = "2026-07-01T00:00:00Z"
+LEDGER = ("corpus", "secret_ledger")  # layer and table of what was scanned for secrets
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,10 +45,14 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the number and the places of the secrets in it."""
-    docs = table(spark, folder, "documents")
-    ledger = secret_ledger.scan(docs, ["doc_id"]).checkpoint()
-    found = secret_ledger.findings(docs, ["doc_id"], ledger)
+    """Every document with the number and the places of the secrets in it.
+
+    The ledger stays in the table store that ``spark.lakeledger.store`` names, so a later run scans only texts that are new to it.
+    """
+    docs, store = table(spark, folder, "documents"), run_store(spark, "secrets")
+    known = store.read(*LEDGER) if store.exists(*LEDGER) else None
+    store.append(secret_ledger.scan(docs, ["doc_id"], ledger=known), *LEDGER, skip_empty=known is not None)
+    found = secret_ledger.findings(docs, ["doc_id"], store.read(*LEDGER))
     count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     spans = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     return found.select("doc_id", *(count(r.kind) for r in secret_ledger.RULES),

@@ -92,7 +92,7 @@ def findings(versions: DataFrame, keys: list[str], ledger: DataFrame, text: str
     """The current rules' findings for every version: one row per row of ``versions``.
 
     Returns the ``keys`` columns and ``found``, an array of (start, rank, end, kind) by start and then by
-    the order of ``rules``. It is empty where nothing was found.
+    the order of ``rules``. It is empty where nothing was found. Ledger rows that two runs both added count once.
     """
     def ranked(rank: int, kind: str) -> F.Column:
         return F.transform("spans", lambda s: F.struct(
@@ -101,7 +101,7 @@ def findings(versions: DataFrame, keys: list[str], ledger: DataFrame, text: str
     spans = [F.when(F.col("rule") == r.key, ranked(i, r.kind)) for i, r in enumerate(rules)]
     current = F.col("rule").isin([r.key for r in rules])
     by_blob = ledger.filter(current & (F.size("spans") > 0)).groupBy("blob").agg(
-        F.sort_array(F.flatten(F.collect_list(F.coalesce(*spans)))).alias("found")).checkpoint()
+        F.sort_array(F.flatten(F.collect_set(F.coalesce(*spans)))).alias("found")).checkpoint()
     paths = addressed(versions, keys, text).select("at", "blob")
     return paths.join(by_blob, "blob", "left").select(
         "at.*", F.coalesce("found", F.expr("array()").cast(by_blob.schema["found"].dataType)).alias("found"))

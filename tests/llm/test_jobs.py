@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from lakeledger.llm import jobs
+from lakeledger.sources.store import TableStore
 
 WORDS = ["ka", "to", "mi", "ru", "se", "lo", "pa", "ni", "vu", "do"]
 
@@ -67,3 +68,21 @@ def test_secret_and_language_columns(spark, corpus):
     for r in jobs.languages(spark, folder).collect():
         assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1)
         assert r.lang_pred == ("xa" if docs[r.doc_id] else "und")
+
+
+def test_secrets_are_looked_for_in_new_texts_only(spark, corpus, tmp_path):
+    folder, docs = corpus
+    spark.conf.set("spark.lakeledger.store", f"{tmp_path}/store")
+    try:
+        first = jobs.secrets(spark, folder).collect()
+        # A made-up credential in a new document, beside all the earlier ones.
+        more = spark.read.parquet(f"{folder}/documents.parquet")
+        more.union(spark.createDataFrame([(2000, "token=zyxwvu98765", "xa", "web")], more.schema)).write.parquet(f"{tmp_path}/documents.parquet")
+        second = jobs.secrets(spark, str(tmp_path)).collect()
+        assert sorted(jobs.secrets(spark, str(tmp_path)).collect()) == sorted(second)
+        store = TableStore(spark, f"{tmp_path}/store")
+    finally:
+        spark.conf.unset("spark.lakeledger.store")
+    assert sorted(r for r in second if r.doc_id != 2000) == sorted(first)
+    assert [r.spans for r in second if r.doc_id == 2000] == ["assign:0:17"]
+    assert [c.row_count for c in store.commits("corpus", "secret_ledger")] == [3 * len(set(t or "" for t in docs.values())), 3]
