@@ -10,6 +10,9 @@ does three set operations:
 3. each node jumps to its label's label (pointer jumping), which halves
    distances along long chains.
 
+Only keys that two or more nodes share link anything, so the rounds leave out
+all others, and the nodes that have no shared key.
+
 Rounds stop when no label changes. Lineage is cut every round with a
 reliable ``checkpoint`` into the cluster's checkpoint folder, so a lost
 executor recomputes at most one round.
@@ -27,8 +30,10 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     ``edges`` holds ``(node, key)`` pairs; nodes without keys must still
     appear once with a NULL key.
     """
-    links = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
-    labels = edges.select(F.col(node).alias("n")).distinct().withColumn("l", F.col("n")).checkpoint()
+    pairs = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
+    shared = pairs.groupBy("k").agg(F.count("*").alias("nodes")).filter("nodes > 1").select("k")
+    links = pairs.join(shared, "k").select("n", "k").checkpoint()
+    labels = links.select("n").distinct().withColumn("l", F.col("n")).checkpoint()
     while True:
         key_min = links.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
         via_keys = links.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("kl"))
@@ -41,4 +46,5 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
         changed = jumped.join(labels.withColumnRenamed("l", "old"), "n").filter(F.col("l") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
-            return labels.select(F.col("n").alias(node), F.col("l").alias("component"))
+            nodes = edges.select(F.col(node).alias("n")).distinct().join(labels, "n", "left")
+            return nodes.select(F.col("n").alias(node), F.coalesce("l", "n").alias("component"))

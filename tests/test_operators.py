@@ -105,3 +105,18 @@ def test_connected_components_long_chain_and_hub(spark):
     assert {got[f"n{i:03d}"] for i in range(40)} == {"n000"}
     assert {got[f"m{i:03d}"] for i in range(30)} == {"m000"}
     assert got["z"] == "z"
+
+
+def test_rounds_of_components_leave_out_what_nobody_shares(spark, monkeypatch):
+    frame, kept = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def counted(df, *args, **kwargs):
+        kept.append((out := checkpoint(df, *args, **kwargs)).count())
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    edges = [(n, f"own-{n}") for n in range(100)] + [(1, "both"), (2, "both"), (200, None)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "node int, key string")).collect()}
+    assert got == {n: n for n in (*range(100), 200)} | {2: 1}
+    assert max(kept) == 2
